@@ -5,24 +5,21 @@ the same customer-month with one value changed).  The current history keeps,
 per key, the row with the greatest load time.  Two *different* rows tied at
 that time cannot be ordered, so the job fails instead of picking one.
 
-The reduction is one aggregation per key.  Each row carries a 64-bit
+The reduction is one sorted pass per key.  Each row carries a 64-bit
 fingerprint of all its columns (null markers included, so a value moved
-between columns changes it).  Per key we take
-
-* ``max(struct(loaded_at, fp, payload...))`` - the latest row, and
-* ``max(struct(loaded_at, ~fp))`` - the same load time with the *smallest*
-  fingerprint.
-
-If the two fingerprints differ, two different rows share the latest load
-time.  Only the fingerprint and the requested payload columns are shuffled,
-so a job that needs four columns does not move forty-nine.
+between columns changes it).  Rows of a key are ordered by load time and
+fingerprint, both descending: the first row is the version kept, and any
+other row with the same load time but a different fingerprint is a
+conflicting version.  Only the fingerprint and the requested payload
+columns are shuffled, so a job that needs four columns does not move
+forty-nine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.schema import KEY, LOADED_AT, PERIOD, PRODUCTS
@@ -53,6 +50,11 @@ def latest_versions(
     ``cluster_by`` hash-partitions the input on a prefix of the key so that
     later per-customer work reuses the same partitioning without another
     shuffle.
+
+    Within each key the rows are ordered by (``order``, fingerprint)
+    descending; the first row is kept.  Any row with the first row's load
+    time but another fingerprint is a different version tied at the latest
+    load, and fails the job.
     """
     key = list(key)
     keep = list(columns) if columns is not None else list(df.columns)
@@ -61,25 +63,20 @@ def latest_versions(
     src = df.select(*key, F.col(order).alias("_ord"), fp.alias("_fp"), *payload)
     if cluster_by:
         src = src.repartition(*[F.col(c) for c in cluster_by])
-    agg = src.groupBy(*key).agg(
-        F.max(F.struct(F.col("_ord"), F.col("_fp"), *[F.col(c) for c in payload])).alias("_hi"),
-        F.max(F.struct(F.col("_ord"), F.bitwise_not(F.col("_fp")).alias("_nfp"))).alias("_lo"),
+    w = Window.partitionBy(*key).orderBy(F.col("_ord").desc(), F.col("_fp").desc())
+    ranked = src.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.first("_ord").over(w).alias("_top_ord"),
+        F.first("_fp").over(w).alias("_top_fp"),
     )
-    conflict = F.col("_hi._fp") != F.bitwise_not(F.col("_lo._nfp"))
+    conflict = (F.col("_ord") == F.col("_top_ord")) & (F.col("_fp") != F.col("_top_fp"))
     msg = F.concat(
         F.lit(f"{what}: different rows share the latest {order} for key "),
         F.to_json(F.struct(*[F.col(k) for k in key])),
     )
-    checked = agg.where(F.when(conflict, F.raise_error(msg)).isNull())
-    out = []
-    for c in keep:
-        if c in key:
-            out.append(F.col(c))
-        elif c == order:
-            out.append(F.col("_hi._ord").alias(order))
-        else:
-            out.append(F.col(f"_hi.{c}").alias(c))
-    return checked.select(*out)
+    checked = ranked.where(F.when(conflict, F.raise_error(msg)).isNull() & (F.col("_rn") == 1))
+    return checked.select(*[F.col("_ord").alias(order) if c == order else F.col(c) for c in keep])
 
 
 def distinct_rows_by_key(df: DataFrame, key: str = KEY, what: str = "scoring") -> DataFrame:

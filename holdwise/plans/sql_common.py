@@ -10,10 +10,14 @@ from __future__ import annotations
 
 from holdwise.schema import PRODUCTS
 
-# Latest version per (fecha_dato, ncodpers); different rows tied at the latest load raise an error.
-HISTORY_CTE = """
+def history_cte(source: str = "panel") -> str:
+    """CTEs ending in ``history``: latest version per (fecha_dato, ncodpers) of ``source``.
+
+    Different rows tied at the latest load raise an error.
+    """
+    return f"""
 _h_ranked AS (
-  SELECT *, max(loaded_at) OVER (PARTITION BY fecha_dato, ncodpers) AS _mx FROM panel
+  SELECT *, max(loaded_at) OVER (PARTITION BY fecha_dato, ncodpers) AS _mx FROM {source}
 ), _h_latest AS (
   SELECT DISTINCT * EXCLUDE (_mx) FROM _h_ranked WHERE loaded_at = _mx
 ), history AS (
@@ -22,6 +26,9 @@ _h_ranked AS (
              THEN error('different rows share the latest loaded_at') ELSE true END
 )"""
 
+
+HISTORY_CTE = history_cte()
+
 # Scoring customers: identical repeats collapse; differing copies raise an error.
 SCORING_CTE = """
 _s_distinct AS (SELECT DISTINCT * FROM scoring),
