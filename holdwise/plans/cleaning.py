@@ -58,6 +58,7 @@ from holdwise.operators.encode import (
 from holdwise.operators.history import complete_flags
 from holdwise.operators.stats import column_mode, exact_median, overall_median
 from holdwise.plans.common import load_history, load_scoring
+from holdwise.plans.sql_common import HISTORY_CTE, SCORING_CTE, number_sql
 from holdwise.schema import KEY, PERIOD, PRODUCTS
 from holdwise.sources.tables import (
     materialize,
@@ -564,3 +565,199 @@ def raw_attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.sum(x).cast("long").alias(x) for x in ("nulls", "na_text", "non_numeric", "out_of_range")],
     )
 
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+def _num(col: str) -> str:
+    return number_sql(col)
+
+
+def _text_of_number(expr: str) -> str:
+    return f"regexp_replace(CAST(CAST({expr} AS DOUBLE) AS VARCHAR), '\\.0$', '')"
+
+
+_YEAR = "CASE WHEN regexp_matches(substr(fecha_alta, 1, 4), '^[0-9]{4}$') THEN CAST(substr(fecha_alta, 1, 4) AS INTEGER) END"
+
+RESIDENCE_AND_STATUS_FLAGS_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT fecha_dato, ncodpers,
+  CASE WHEN indresi = 'S' THEN 1 ELSE 0 END AS indresi,
+  CASE WHEN indfall IS NULL OR indfall = 'N' THEN 0 ELSE 1 END AS indfall,
+  CAST(CASE WHEN indext IS NULL OR indext = 'N' THEN 0 ELSE 1 END AS DOUBLE) AS indext
+FROM history"""
+
+NUMERIC_ATTRIBUTES_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT fecha_dato, ncodpers, {_num('age')} AS age_num, {_num('renta')} AS renta_num, {_num('indrel_1mes')} AS indrel_1mes_num
+FROM history"""
+
+INCOME_SCALED_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT fecha_dato, ncodpers, ({_num('renta')} - 0.0) / 1500000.0 AS renta_scaled FROM history"""
+
+JOIN_YEAR_SQL = f"WITH {HISTORY_CTE} SELECT fecha_dato, ncodpers, {_YEAR} AS join_year FROM history"
+
+TENURE_MONTHS_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT fecha_dato, ncodpers,
+  CAST(greatest(coalesce(CASE WHEN regexp_matches(antiguedad, '^\\s*[+-]?[0-9]+\\s*$')
+                              THEN TRY_CAST(trim(antiguedad) AS INTEGER) END, 0), 0) AS INTEGER) AS tenure
+FROM history"""
+
+FILL_DEFAULTS_SQL = f"""
+WITH {SCORING_CTE}
+SELECT ncodpers, coalesce(conyuemp, 'N') AS conyuemp, coalesce(segmento, 'Unknown') AS segmento,
+  coalesce(sexo, 'Unknown') AS sexo, coalesce(tiprel_1mes, 'Unknown') AS tiprel_1mes,
+  coalesce(ind_actividad_cliente, -1.0) AS ind_actividad_cliente, coalesce(indrel, 1.0) AS indrel,
+  coalesce(pais_residencia, 'ES') AS pais_residencia, CAST(trunc(coalesce(cod_prov, -1.0)) AS INTEGER) AS cod_prov
+FROM scoring_customers"""
+
+PROVINCE_LIST_SQL = f"WITH {SCORING_CTE} SELECT DISTINCT cod_prov FROM scoring_customers WHERE cod_prov IS NOT NULL"
+
+_PROVINCE_MEDIANS = f"""
+prov AS (SELECT cod_prov, CAST(count(*) AS BIGINT) AS customers, median({_num('renta')}) AS renta_median
+         FROM scoring_customers WHERE cod_prov IS NOT NULL GROUP BY cod_prov)"""
+
+PROVINCE_INCOME_MEDIAN_SQL = f"WITH {SCORING_CTE}, {_PROVINCE_MEDIANS} SELECT * FROM prov"
+
+ATTRIBUTE_STATS_SQL = f"""
+WITH {SCORING_CTE}, a AS (SELECT {_num('age')} AS v FROM scoring_customers)
+SELECT median(v) AS age_median, avg(v) AS age_mean, min(v) AS age_min, max(v) AS age_max,
+  avg(CASE WHEN v BETWEEN 18 AND 30 THEN v END) AS young_band_mean,
+  avg(CASE WHEN v BETWEEN 30 AND 100 THEN v END) AS adult_band_mean
+FROM a"""
+
+
+def _mode_sql(expr: str, source: str) -> str:
+    return f"(SELECT v FROM (SELECT {expr} AS v, count(*) AS n FROM {source} WHERE {expr} IS NOT NULL GROUP BY 1) ORDER BY n DESC, v ASC LIMIT 1)"
+
+
+ATTRIBUTE_MODES_SQL = f"""
+WITH {HISTORY_CTE}
+SELECT 'ind_empleado' AS source_column, {_mode_sql('ind_empleado', 'history')} AS mode
+UNION ALL SELECT 'ind_nuevo', {_text_of_number(_mode_sql('ind_nuevo', 'history'))}
+UNION ALL SELECT 'indrel_1mes', {_text_of_number(_mode_sql(_num('indrel_1mes'), 'history'))}"""
+
+INCOME_IMPUTATION_SQL = f"""
+WITH {HISTORY_CTE}, {SCORING_CTE}, {_PROVINCE_MEDIANS},
+s1 AS (SELECT h.fecha_dato, h.ncodpers,
+         coalesce({_num('h.renta')}, CASE WHEN h.cod_prov IS NOT NULL THEN p.renta_median END) AS r
+       FROM history h LEFT JOIN prov p ON p.cod_prov = h.cod_prov),
+fb AS (SELECT median(r) AS m FROM s1)
+SELECT fecha_dato, ncodpers, coalesce(r, fb.m) AS renta_filled, coalesce(r, fb.m) / 1500000.0 AS renta_scaled
+FROM s1, fb"""
+
+JOIN_YEAR_IMPUTED_SQL = f"""
+WITH {SCORING_CTE}, y AS (SELECT ncodpers, {_YEAR} AS year FROM scoring_customers),
+m AS (SELECT round_even(median(year), 0) AS m FROM y)
+SELECT ncodpers, CAST(coalesce(year, m.m) AS DOUBLE) AS join_year FROM y, m"""
+
+_AGE_STEPS = f"""
+a0 AS (SELECT ncodpers, {_num('age')} AS a FROM scoring_customers),
+y AS (SELECT avg(a) AS m FROM a0 WHERE a BETWEEN 18 AND 30),
+a1 AS (SELECT ncodpers, CASE WHEN a < 18 THEN (SELECT m FROM y) ELSE a END AS a FROM a0),
+o AS (SELECT avg(a) AS m FROM a1 WHERE a BETWEEN 30 AND 100),
+a2 AS (SELECT ncodpers, CASE WHEN a > 100 THEN (SELECT m FROM o) ELSE a END AS a FROM a1),
+f AS (SELECT avg(a) AS m FROM a2),
+ages AS (SELECT ncodpers, CAST(trunc(coalesce(a, (SELECT m FROM f))) AS INTEGER) AS age FROM a2)"""
+
+AGE_IMPUTED_SQL = f"WITH {SCORING_CTE}, {_AGE_STEPS} SELECT ncodpers, age FROM ages"
+
+AGE_OBSERVED_SCALE_SQL = f"""
+WITH {SCORING_CTE}, {_AGE_STEPS}, b AS (SELECT min(age) AS lo, max(age) AS hi FROM ages)
+SELECT ncodpers, age, CAST(round_even((age - lo) / hi, 0) AS INTEGER) AS age_scaled FROM ages, b"""
+
+INDREL_1MES_IMPUTED_SQL = f"""
+WITH {SCORING_CTE}
+SELECT ncodpers, coalesce({_num('indrel_1mes')}, {_mode_sql(_num('indrel_1mes'), 'scoring_customers')}) AS indrel_1mes
+FROM scoring_customers"""
+
+
+def _filled_sql(table: str) -> str:
+    return f"""
+SELECT ncodpers,
+  coalesce(conyuemp, 'N') AS conyuemp, coalesce(segmento, 'Unknown') AS segmento,
+  coalesce(ind_actividad_cliente, -1.0) AS ind_actividad_cliente,
+  coalesce(ind_empleado, {_mode_sql('ind_empleado', 'history')}) AS ind_empleado,
+  coalesce(ind_nuevo, {_mode_sql('ind_nuevo', 'history')}) AS ind_nuevo,
+  coalesce(sexo, 'Unknown') AS sexo, coalesce(indrel, 1.0) AS indrel,
+  coalesce(tiprel_1mes, 'Unknown') AS tiprel_1mes
+FROM {table}"""
+
+
+def _long_values(filled: str) -> str:
+    parts = []
+    for c in VOCAB_COLUMNS:
+        if c in NUMERIC_VOCAB:
+            parts.append(f"SELECT ncodpers, '{c}' AS source_column, {_text_of_number(c)} AS value, CAST({c} AS DOUBLE) AS num, NULL AS txt FROM {filled}")
+        else:
+            parts.append(f"SELECT ncodpers, '{c}' AS source_column, {c} AS value, NULL AS num, {c} AS txt FROM {filled}")
+    return " UNION ALL ".join(parts)
+
+
+_VOCAB_CTES = f"""
+hf AS ({_filled_sql('history')}),
+hv AS (SELECT DISTINCT source_column, value, num, txt FROM ({_long_values('hf')})),
+vocab AS (SELECT source_column, value,
+            CAST(row_number() OVER (PARTITION BY source_column ORDER BY num ASC NULLS LAST, txt COLLATE C ASC NULLS LAST) - 1 AS INTEGER) AS code
+          FROM hv)"""
+
+CATEGORY_VOCABULARY_SQL = f"WITH {HISTORY_CTE}, {_VOCAB_CTES} SELECT * FROM vocab"
+
+VOCABULARY_UNSEEN_VALUES_SQL = f"""
+WITH {HISTORY_CTE}, {SCORING_CTE}, {_VOCAB_CTES},
+sf AS ({_filled_sql('scoring_customers')}),
+sv AS ({_long_values('sf')})
+SELECT sv.source_column, sv.value, CAST(count(DISTINCT sv.ncodpers) AS BIGINT) AS customers
+FROM sv LEFT JOIN vocab v ON v.source_column = sv.source_column AND v.value = sv.value
+WHERE v.code IS NULL GROUP BY sv.source_column, sv.value"""
+
+CHANNEL_COUNTRY_ENCODING_SQL = f"""
+WITH {SCORING_CTE}
+SELECT s.ncodpers,
+  CAST(CASE WHEN s.canal_entrada IS NULL THEN 6
+            ELSE coalesce(c.code, error('no code for channel ' || s.canal_entrada)) END AS SMALLINT) AS canal_code,
+  coalesce(k.code, error('no code for country')) AS pais_code
+FROM scoring_customers s
+LEFT JOIN channel_codes c ON c.canal_entrada = s.canal_entrada
+LEFT JOIN country_codes k ON k.pais_residencia = coalesce(s.pais_residencia, 'ES')"""
+
+DICTIONARY_MISSES_SQL = """
+SELECT 'panel' AS source_table, 'canal_entrada' AS source_column, canal_entrada AS value, CAST(count(*) AS BIGINT) AS rows
+FROM panel WHERE canal_entrada IS NOT NULL AND canal_entrada NOT IN (SELECT canal_entrada FROM channel_codes) GROUP BY 3
+UNION ALL
+SELECT 'panel', 'pais_residencia', pais_residencia, CAST(count(*) AS BIGINT)
+FROM panel WHERE pais_residencia IS NOT NULL AND pais_residencia NOT IN (SELECT pais_residencia FROM country_codes) GROUP BY 3
+UNION ALL
+SELECT 'scoring', 'canal_entrada', canal_entrada, CAST(count(*) AS BIGINT)
+FROM scoring WHERE canal_entrada IS NOT NULL AND canal_entrada NOT IN (SELECT canal_entrada FROM channel_codes) GROUP BY 3
+UNION ALL
+SELECT 'scoring', 'pais_residencia', pais_residencia, CAST(count(*) AS BIGINT)
+FROM scoring WHERE pais_residencia IS NOT NULL AND pais_residencia NOT IN (SELECT pais_residencia FROM country_codes) GROUP BY 3"""
+
+PROVINCE_DONOR_GAPS_SQL = f"""
+WITH {HISTORY_CTE}, {SCORING_CTE}, {_PROVINCE_MEDIANS}
+SELECT h.cod_prov, CAST(count(*) AS BIGINT) AS rows_to_fill,
+  coalesce(bool_or(p.renta_median IS NOT NULL), false) AS has_donor
+FROM history h LEFT JOIN prov p ON p.cod_prov = h.cod_prov
+WHERE h.cod_prov IS NOT NULL AND {_num('h.renta')} IS NULL
+GROUP BY h.cod_prov"""
+
+
+def _audit_sql(col: str, lo, hi) -> str:
+    num = _num(col)
+    rng = " OR ".join(x for x in ([f"{num} < {lo}"] if lo is not None else []) + ([f"{num} > {hi}"] if hi is not None else []))
+    out = f"count(CASE WHEN {rng} THEN 1 END)" if rng else "0"
+    return f"""
+SELECT '{col}' AS source_column, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({col}) AS BIGINT) AS nulls,
+  CAST(count(CASE WHEN regexp_matches({col}, '^\\s*NA\\s*$') THEN 1 END) AS BIGINT) AS na_text,
+  CAST(count(CASE WHEN {col} IS NOT NULL AND NOT regexp_matches({col}, '^\\s*NA\\s*$') AND {num} IS NULL THEN 1 END) AS BIGINT) AS non_numeric,
+  CAST({out} AS BIGINT) AS out_of_range
+FROM history"""
+
+
+RAW_ATTRIBUTE_AUDIT_SQL = f"""
+WITH {HISTORY_CTE}
+{_audit_sql('age', 18, 100)} UNION ALL {_audit_sql('antiguedad', 0, None)}
+UNION ALL {_audit_sql('renta', 0, 1500000)} UNION ALL {_audit_sql('indrel_1mes', None, None)}"""

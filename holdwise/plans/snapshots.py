@@ -32,10 +32,11 @@ def upsert_history(spark: SparkSession, rows: DataFrame, path: str) -> list:
     a key's latest load time, within the delivery or against the table, fail
     the merge before anything is written.
     """
-    latest = materialize(latest_versions(rows.select(*PANEL_COLUMNS)))
-    months = [r[0] for r in latest.select(PERIOD).distinct().collect()]
+    rows = rows.select(*PANEL_COLUMNS)
+    months = [r[0] for r in rows.select(PERIOD).distinct().collect()]
     if not months:
         return []
+    latest = latest_versions(rows)
     if path_exists(spark, path):
         current = read_by_month(spark, path, PANEL_SCHEMA).where(F.col(PERIOD).isin(months))
         merged = materialize(latest_versions(current.unionByName(latest)))
