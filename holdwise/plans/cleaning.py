@@ -33,6 +33,7 @@ projection with no join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -282,32 +283,56 @@ def fit_modes(history: DataFrame) -> dict:
     return out
 
 
+def _first_value(df: DataFrame):
+    r = df.collect()
+    return r[0][0] if r else None
+
+
 def fit_cleaning(history: DataFrame, scoring: DataFrame, channel_codes: DataFrame, country_codes: DataFrame,
-                 on_unseen: str = "error") -> CleaningModel:
+                 on_unseen: str = "error", parallelism: int = 8) -> CleaningModel:
     """Fit every statistic of the recipe; ``history`` and ``scoring`` should be materialized.
 
+    The statistics are independent small jobs (only the income fallback
+    waits for the province medians), so they are submitted together from a
+    thread pool and run side by side on the cluster.
+
     ``on_unseen`` decides what encoding does with a scoring value the history
     vocabulary lacks: ``"error"`` stops the job, ``"extend"`` gives it one
     extra code past the vocabulary.
     """
     m = CleaningModel(on_unseen=on_unseen)
-    m.province_medians = collect_mapping(scoring_province_medians(scoring), "cod_prov", "renta_median")
-    step1 = history.select(m.income_step1(F.col("renta"), F.col("cod_prov")).alias("_r"))
-    r = overall_median(step1, "_r").collect()
-    m.income_fallback = r[0][0] if r else None
-    m.history_age = fit_age_repair(history, parse_number("age"))
-    m.scoring_age = fit_age_repair(scoring, parse_number("age"))
-    for which, df in (("history", history), ("scoring", scoring)):
-        mode = column_mode(df, parse_number("indrel_1mes")).collect()
-        med = overall_median(df.select(extract_year("fecha_alta").alias("_y")), "_y").collect()
-        year = float(round(med[0][0])) if med and med[0][0] is not None else None
-        setattr(m, f"{which}_customer_type", mode[0][0] if mode else None)
-        setattr(m, f"{which}_join_year", year)
-    m.modes = fit_modes(history)
-    vocab = fit_vocabulary(history, filled_categories(m.modes), numeric=NUMERIC_VOCAB)
-    m.vocabulary = vocabulary_mappings(vocab)
-    m.channels = collect_mapping(channel_codes, "canal_entrada", "code")
-    m.countries = collect_mapping(country_codes, "pais_residencia", "code")
+
+    def income():
+        m.province_medians = collect_mapping(scoring_province_medians(scoring), "cod_prov", "renta_median")
+        step1 = history.select(m.income_step1(F.col("renta"), F.col("cod_prov")).alias("_r"))
+        m.income_fallback = _first_value(overall_median(step1, "_r"))
+
+    def year(df: DataFrame):
+        med = _first_value(overall_median(df.select(extract_year("fecha_alta").alias("_y")), "_y"))
+        return float(round(med)) if med is not None else None
+
+    def vocabulary():
+        m.modes = fit_modes(history)
+        m.vocabulary = vocabulary_mappings(fit_vocabulary(history, filled_categories(m.modes), numeric=NUMERIC_VOCAB))
+
+    tasks = {
+        "income": income,
+        "vocabulary": vocabulary,
+        "history_age": lambda: fit_age_repair(history, parse_number("age")),
+        "scoring_age": lambda: fit_age_repair(scoring, parse_number("age")),
+        "history_customer_type": lambda: _first_value(column_mode(history, parse_number("indrel_1mes"))),
+        "scoring_customer_type": lambda: _first_value(column_mode(scoring, parse_number("indrel_1mes"))),
+        "history_join_year": lambda: year(history),
+        "scoring_join_year": lambda: year(scoring),
+        "channels": lambda: collect_mapping(channel_codes, "canal_entrada", "code"),
+        "countries": lambda: collect_mapping(country_codes, "pais_residencia", "code"),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        results = {name: f.result() for name, f in futures.items()}
+    for name, value in results.items():
+        if name not in ("income", "vocabulary"):
+            setattr(m, name, value)
     return m
 
 
