@@ -107,8 +107,8 @@ def column_stats(df: DataFrame, value: Column | str, bands: dict[str, tuple[floa
     for name, (lo, hi) in (bands or {}).items():
         aggs.append(F.avg(F.when(F.col("_v").between(lo, hi), F.col("_v"))).alias(name))
     simple = base.agg(*aggs)
-    med = overall_median(base, "_v")
-    return simple.join(med, F.lit(True), "left").select("median", *[c for c in simple.columns])
+    med = overall_median(base, "_v").collect()
+    return simple.select(F.lit(med[0][0] if med else None).cast("double").alias("median"), *simple.columns)
 
 
 def approx_median(df: DataFrame, group_cols: Sequence[str], value: Column | str, rank_error: float = 0.001,

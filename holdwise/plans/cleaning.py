@@ -427,10 +427,9 @@ def attribute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(F.col("_a").between(*YOUNG_BAND), F.col("_a"))).alias("young_band_mean"),
         F.avg(F.when(F.col("_a").between(*ADULT_BAND), F.col("_a"))).alias("adult_band_mean"),
     )
-    med = overall_median(s, "_a")
-    return (simple.join(med, F.lit(True), "left")
-            .select(F.col("median").alias("age_median"), "age_mean", "age_min", "age_max",
-                    "young_band_mean", "adult_band_mean"))
+    med = _first_value(overall_median(s, "_a"))
+    return simple.select(F.lit(med).cast("double").alias("age_median"), "age_mean", "age_min", "age_max",
+                         "young_band_mean", "adult_band_mean")
 
 
 def attribute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,10 +457,10 @@ def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_year_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring join years, nulls filled with the scoring set's median year rounded half to even."""
-    s = load_scoring(spark, data_dir)
-    med = overall_median(s.select(extract_year("fecha_alta").alias("_y")), "_y")
-    return (s.join(med, F.lit(True), "left")
-             .select(KEY, F.coalesce(extract_year("fecha_alta").cast("double"), F.bround("median", 0)).alias("join_year")))
+    s = materialize(load_scoring(spark, data_dir).select(KEY, "fecha_alta"))
+    med = _first_value(overall_median(s.select(extract_year("fecha_alta").alias("_y")), "_y"))
+    fill = F.bround(F.lit(med).cast("double"), 0)
+    return s.select(KEY, F.coalesce(extract_year("fecha_alta").cast("double"), fill).alias("join_year"))
 
 
 def age_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,18 +472,17 @@ def age_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_observed_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned scoring ages scaled by ``round((age - min) / max)``, halves to even."""
-    ages = age_imputed(spark, data_dir)
-    bounds = ages.agg(F.min("age").alias("_lo"), F.max("age").alias("_hi"))
-    return (ages.join(bounds, F.lit(True), "left")
-                .select(KEY, "age", F.bround((F.col("age") - F.col("_lo")) / F.col("_hi"), 0).cast("int").alias("age_scaled")))
+    ages = materialize(age_imputed(spark, data_dir))
+    lo, hi = ages.agg(F.min("age"), F.max("age")).collect()[0]
+    scaled = F.bround((F.col("age") - F.lit(lo)) / F.lit(hi), 0).cast("int")
+    return ages.select(KEY, "age", scaled.alias("age_scaled"))
 
 
 def indrel_1mes_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring customer type as a number, nulls filled with its own mode."""
-    s = load_scoring(spark, data_dir)
-    mode = column_mode(s, parse_number("indrel_1mes"))
-    return (s.join(mode, F.lit(True), "left")
-             .select(KEY, F.coalesce(parse_number("indrel_1mes"), F.col("mode")).alias("indrel_1mes")))
+    s = materialize(load_scoring(spark, data_dir).select(KEY, "indrel_1mes"))
+    mode = _first_value(column_mode(s, parse_number("indrel_1mes")))
+    return s.select(KEY, F.coalesce(parse_number("indrel_1mes"), F.lit(mode).cast("double")).alias("indrel_1mes"))
 
 
 # ---------------------------------------------------------------- jobs: encoding

@@ -54,11 +54,11 @@ def month_of_index(idx: Column) -> Column:
 
 
 def _month_grid(spark: SparkSession, first, last, products=None) -> DataFrame:
-    months = spark.createDataFrame([(m,) for m in month_range(first, last)], f"{PERIOD} date")
+    """The calendar of snapshot months, optionally with one row per product in each."""
+    months = month_range(first, last)
     if products is None:
-        return months
-    prods = spark.createDataFrame([(p,) for p in products], "product string")
-    return months.crossJoin(prods)
+        return spark.createDataFrame([(m,) for m in months], f"{PERIOD} date")
+    return spark.createDataFrame([(m, p) for m in months for p in products], f"{PERIOD} date, product string")
 
 
 # ---------------------------------------------------------------- holdings
