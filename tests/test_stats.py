@@ -57,10 +57,15 @@ def test_approx_median_rank_error(spark):
     rng = random.Random(3)
     vals = [rng.random() * 1000 for _ in range(20000)]
     df = spark.createDataFrame([(0, v) for v in vals], "g int, v double")
-    est = approx_median(df, ["g"], "v", rank_error=0.001).collect()[0][1]
+    est = approx_median(df, ["g"], "v", rank_error=0.01, out="m").collect()[0]["m"]
     at_most = sum(1 for v in vals if v <= est)
     assert abs(at_most - len(vals) / 2) <= 0.01 * len(vals)
     assert est in set(vals)
+    tied = spark.createDataFrame([(0, float(v // 50)) for v in vals], "g int, v double")
+    t_est = approx_median(tied, ["g"], "v", out="m").collect()[0]["m"]
+    t_vals = [float(v // 50) for v in vals]
+    best = min(abs(sum(1 for x in t_vals if x <= c) - len(t_vals) / 2) for c in set(t_vals))
+    assert abs(sum(1 for x in t_vals if x <= t_est) - len(t_vals) / 2) == best
 
 
 def test_auc_matches_pair_count(spark):
