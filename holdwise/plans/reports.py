@@ -69,10 +69,10 @@ def monthly_product_penetration(spark: SparkSession, data_dir: str) -> DataFrame
     return penetration(h)
 
 
-def penetration(h: DataFrame) -> DataFrame:
-    """Holder counts per (month, product) of a history with flags."""
-    longf = h.select(PERIOD, F.inline(product_flags()))
-    return (longf.groupBy(PERIOD, "product")
+def penetration(h: DataFrame, extra_keys=()) -> DataFrame:
+    """Holder counts per (month, ``extra_keys``..., product) of a history with flags."""
+    longf = h.select(PERIOD, *extra_keys, F.inline(product_flags()))
+    return (longf.groupBy(PERIOD, *extra_keys, "product")
                  .agg(F.count("flag").alias("rows_known"),
                       F.coalesce(F.sum(F.when(F.col("flag") == 1, 1)), F.lit(0)).cast("long").alias("holders"))
                  .withColumn("share", F.when(F.col("rows_known") > 0, F.col("holders") / F.col("rows_known"))))

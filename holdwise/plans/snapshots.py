@@ -1,54 +1,86 @@
-"""The current history table: latest version per (month, customer), written by month.
-
-The table is Parquet partitioned by ``fecha_dato``.  Merging a delivery
-touches only the months it contains: the delivery is reduced to its latest
-versions, the stored rows of those months are read back, both are reduced
-together by the same latest-load rule, the result is checkpointed (so the
-months being replaced are no longer read from), and the months are
-overwritten with dynamic partition overwrite.  The rule is idempotent and
-order-independent, so a rerun, a repeated delivery or a replayed streaming
-batch leaves the table unchanged.
+"""The current history table: latest version per (month, customer).
+
+The table is Parquet partitioned by ``fecha_dato`` and a customer bucket
+(a fixed hash of ``ncodpers``).  Merging a delivery touches only the
+(month, bucket) partitions it contains: the delivery is reduced to its
+latest versions, the stored rows of those partitions are read back, both
+are reduced together by the same latest-load rule, the result is
+checkpointed (so the partitions being replaced are no longer read from),
+and the partitions are overwritten with dynamic partition overwrite.  A late
+restatement of an old month therefore rewrites a sliver of that month, not
+all of it.  The rule is idempotent and order-independent, so a rerun, a
+repeated delivery or a replayed streaming batch leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from holdwise.operators.history import as_of, latest_versions
 from holdwise.plans.sql_common import HISTORY_CTE, history_cte
-from holdwise.schema import PANEL_COLUMNS, PANEL_SCHEMA, PERIOD
-from holdwise.sources.tables import job_path, materialize, path_exists, read_by_month, read_panel, write_by_month
+from holdwise.schema import KEY, PANEL_COLUMNS, PANEL_SCHEMA, PERIOD, month_index, month_number
+from holdwise.sources.tables import job_path, materialize, path_exists, read_panel, write_partitioned
 
 AS_OF_DEFAULT = _dt.datetime(2016, 2, 1, 0, 0, 0)
+CUSTOMER_BUCKETS = 16
+BUCKET = "customer_bucket"
 
 
-def upsert_history(spark: SparkSession, rows: DataFrame, path: str) -> list:
-    """Merge delivered panel rows into the month-partitioned history table at ``path``.
+def customer_bucket(buckets: int = CUSTOMER_BUCKETS) -> Column:
+    """Fixed hash bucket of the customer key, the second partition level of the history table."""
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int")
 
-    Returns the snapshot months the delivery touched.  Different rows tied at
-    a key's latest load time, within the delivery or against the table, fail
-    the merge before anything is written.
+
+def partition_key(period: Column | str = PERIOD, bucket: Column | str = BUCKET) -> Column:
+    """One integer naming a (month, bucket) partition: ``month_index * 1000 + bucket``."""
+    b = F.col(bucket) if isinstance(bucket, str) else bucket
+    return month_index(period) * 1000 + b
+
+
+def touched_partitions(spark: SparkSession, table: DataFrame, touched: list) -> DataFrame:
+    """Rows of ``table`` in exactly the (month, bucket) partitions listed in ``touched``.
+
+    The predicate uses partition columns only, so the scan reads just those
+    partitions; the list has at most months x buckets entries.
+    """
+    keys = sorted({month_number(m) * 1000 + b for m, b in touched})
+    return table.where(partition_key().isin(keys))
+
+
+def upsert_history(spark: SparkSession, rows: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> list:
+    """Merge delivered panel rows into the history table at ``path``.
+
+    Returns the (month, bucket) partitions the delivery touched.  Different
+    rows tied at a key's latest load time, within the delivery or against
+    the table, fail the merge before anything is written.
     """
-    rows = rows.select(*PANEL_COLUMNS)
-    months = [r[0] for r in rows.select(PERIOD).distinct().collect()]
-    if not months:
+    rows = rows.select(*PANEL_COLUMNS).withColumn(BUCKET, customer_bucket(buckets))
+    touched = [(r[0], r[1]) for r in rows.select(PERIOD, BUCKET).distinct().collect()]
+    if not touched:
         return []
     latest = latest_versions(rows)
     if path_exists(spark, path):
-        current = read_by_month(spark, path, PANEL_SCHEMA).where(F.col(PERIOD).isin(months))
+        current = touched_partitions(spark, read_history_partitions(spark, path), touched)
         merged = materialize(latest_versions(current.unionByName(latest)))
     else:
         merged = latest
-    write_by_month(merged, path)
-    return months
+    write_partitioned(merged, path, [PERIOD, BUCKET])
+    return touched
+
+
+def read_history_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history with its bucket column, typed as the panel."""
+    schema = T.StructType(PANEL_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
 def read_history_table(spark: SparkSession, path: str) -> DataFrame:
     """The history table with the panel's column order."""
-    return read_by_month(spark, path, PANEL_SCHEMA)
+    return read_history_partitions(spark, path).select(*PANEL_COLUMNS)
 
 
 def history_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

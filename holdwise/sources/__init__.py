@@ -16,6 +16,7 @@ from holdwise.sources.tables import (
     stream_panel,
     table_path,
     write_by_month,
+    write_partitioned,
 )
 
 __all__ = [
@@ -34,4 +35,5 @@ __all__ = [
     "stream_panel",
     "table_path",
     "write_by_month",
+    "write_partitioned",
 ]

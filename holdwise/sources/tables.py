@@ -115,9 +115,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def write_by_month(df: DataFrame, path: str, period: str = PERIOD) -> None:
     """Write a table partitioned by snapshot month, replacing only the months present in ``df``."""
-    (df.write.mode("overwrite")
+    write_partitioned(df, path, [period])
+
+
+def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Write a partitioned table, replacing only the partitions present in ``df``."""
+    (df.repartition(*columns).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(period)
+       .partitionBy(*columns)
        .parquet(path))
 
 

@@ -1,11 +1,13 @@
 """Streaming maintenance of the history table and of monthly holder counts.
 
 The panel arrives as files of rows in load order, months late at times.
-Each micro-batch is merged into the month-partitioned history table with
-the same latest-load rule as the batch job
-(:func:`holdwise.plans.snapshots.upsert_history`); the holder counts of the
-months a batch touched are then recomputed from the merged months and
-written over those months' partitions of the counts table.
+Each micro-batch is merged into the history table, partitioned by month
+and customer bucket, with the same latest-load rule as the batch job
+(:func:`holdwise.plans.snapshots.upsert_history`); the partial holder
+counts of the (month, bucket) partitions a batch touched are then
+recomputed from those partitions and written over the same partitions of
+the counts table.  Reading the counts adds the partial counts up per month
+and product, a tiny aggregation.
 
 Both steps are idempotent, so Structured Streaming's checkpoint gives
 exactly-once results: a batch replayed after a crash rewrites the same
@@ -23,9 +25,15 @@ from pyspark.sql import functions as F
 
 from holdwise.plans.reports import PENETRATION_SQL_BODY, penetration
 from holdwise.plans.sql_common import HISTORY_CTE, history_cte
-from holdwise.plans.snapshots import read_history_table, upsert_history
+from holdwise.plans.snapshots import (
+    BUCKET,
+    read_history_partitions,
+    read_history_table,
+    touched_partitions,
+    upsert_history,
+)
 from holdwise.schema import LOADED_AT, PERIOD
-from holdwise.sources.tables import job_path, read_by_month, stream_panel, write_by_month
+from holdwise.sources.tables import job_path, stream_panel, write_partitioned
 
 ON_TIME_DAYS = 35
 
@@ -53,10 +61,11 @@ def run_upsert_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = row_filter(batch) if row_filter else batch
-        months = upsert_history(spark, rows, table_path)
-        if counts_path and months:
-            touched = read_history_table(spark, table_path).where(F.col(PERIOD).isin(months))
-            write_by_month(penetration(touched), counts_path)
+        touched = upsert_history(spark, rows, table_path)
+        if counts_path and touched:
+            hist = touched_partitions(spark, read_history_partitions(spark, table_path), touched)
+            partial = penetration(hist, extra_keys=[BUCKET]).drop("share")
+            write_partitioned(partial, counts_path, [PERIOD, BUCKET])
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -67,9 +76,11 @@ def run_upsert_stream(
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly holder counts with their columns in report order."""
-    df = read_by_month(spark, path)
-    return df.select(PERIOD, "product", "rows_known", "holders", "share")
+    """Monthly holder counts: the per-bucket partial counts added up per month and product."""
+    df = spark.read.parquet(path)
+    totals = df.groupBy(F.col(PERIOD).cast("date").alias(PERIOD), "product").agg(
+        F.sum("rows_known").cast("long").alias("rows_known"), F.sum("holders").cast("long").alias("holders"))
+    return totals.withColumn("share", F.when(F.col("rows_known") > 0, F.col("holders") / F.col("rows_known")))
 
 
 def history_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
