@@ -1,0 +1,63 @@
+"""Small DataFrame operators for reshaping feature tables.
+
+They name the projections, casts, filters and fills the pipelines use, so a
+job can be written as a chain of ``DataFrame.transform`` steps.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Remove ``cols`` (missing names are ignored)."""
+    return df.drop(*cols)
+
+
+def family(stems: Sequence[str], suffixes: Sequence[str], sep: str = "_") -> list[str]:
+    """Generated column names ``<stem><sep><suffix>``, stem-major."""
+    return [f"{s}{sep}{x}" for s in stems for x in suffixes]
+
+
+def select_family(df: DataFrame, key: str, stems: Sequence[str], suffixes: Sequence[str] | None = None) -> DataFrame:
+    """Keep ``key`` and a generated family of columns (the stems themselves without suffixes)."""
+    names = list(stems) if not suffixes else family(stems, suffixes)
+    return df.select(key, *names)
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns in bulk."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns to the given Spark types; a double cast to an integer type truncates."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def filter_periods(df: DataFrame, period: str, values: Sequence) -> DataFrame:
+    """Rows whose ``period`` is one of ``values`` (pushed down to the scan)."""
+    return df.where(F.col(period).isin(list(values)))
+
+
+def snapshot_at(df: DataFrame, period: str, value) -> DataFrame:
+    """The rows of one period."""
+    return df.where(F.col(period) == F.lit(value))
+
+
+def split_labels(df: DataFrame, key: str, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``(features, labels)``: both keep ``key``; the labels leave the feature table."""
+    return df.drop(*labels), df.select(key, *labels)
+
+
+def fill_constants(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Fill each column's nulls with its own constant."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def fill_zero(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Fill the remaining nulls of numeric columns (all, or ``cols``) with 0."""
+    return df.na.fill(0, subset=list(cols) if cols else None)

@@ -1,0 +1,32 @@
+"""Reshaping operators."""
+
+from __future__ import annotations
+
+from holdwise.operators.columns import (
+    cast_columns,
+    drop_columns,
+    family,
+    fill_constants,
+    fill_zero,
+    filter_periods,
+    rename_columns,
+    select_family,
+    snapshot_at,
+    split_labels,
+)
+
+
+def test_reshaping(spark):
+    df = spark.createDataFrame([(1, 2.7, None, "x", 1), (2, None, 5, None, 2)], "k long, a double, b int, s string, p int")
+    assert drop_columns(df, ["a", "zz"]).columns == ["k", "b", "s", "p"]
+    assert family(["x", "y"], ["lag1", "lag2"]) == ["x_lag1", "x_lag2", "y_lag1", "y_lag2"]
+    assert select_family(df, "k", ["a", "b"]).columns == ["k", "a", "b"]
+    assert rename_columns(df, {"a": "a_lag1"}).columns[1] == "a_lag1"
+    assert [r.a for r in cast_columns(df, {"a": "int"}).orderBy("k").collect()] == [2, None]
+    assert filter_periods(df, "p", [2]).count() == 1 and snapshot_at(df, "p", 1).count() == 1
+    feats, labels = split_labels(df, "k", ["p"])
+    assert "p" not in feats.columns and labels.columns == ["k", "p"]
+    filled = fill_constants(df, {"s": "Unknown", "b": -1}).orderBy("k").collect()
+    assert [r.s for r in filled] == ["x", "Unknown"] and [r.b for r in filled] == [-1, 5]
+    zeros = fill_zero(df).orderBy("k").collect()
+    assert zeros[0].b == 0 and zeros[1].a == 0.0 and zeros[1].s is None
