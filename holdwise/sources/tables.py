@@ -65,21 +65,27 @@ def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     ``NA`` is kept as text (the cleaning functions know it); only empty
     fields are null.
     """
-    reader = spark.read.option("header", True).option("nullValue", "")
+    reader = (spark.read.option("header", True).option("nullValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
+def _csv_writer(df: DataFrame):
+    # Padded text (' 35', '     NA') carries meaning; the CSV writer trims it unless told not to.
+    return (df.write.mode("overwrite").option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a feature table as headed CSV with no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a feature table as headed CSV with no index column, keeping text as it is."""
+    _csv_writer(df).csv(path)
 
 
 def result_sink(df: DataFrame, path: str, order_col: str = "ncodpers") -> None:
     """Write the ``ncodpers,changed`` result with a header, ordered by ``order_col``."""
-    (df.orderBy(order_col).select("ncodpers", "changed")
-       .write.mode("overwrite").option("header", True).csv(path))
+    _csv_writer(df.orderBy(order_col).select("ncodpers", "changed")).csv(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
