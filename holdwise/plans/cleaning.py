@@ -540,16 +540,26 @@ def channel_country_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel and country values of the raw panel and scoring set that have no dictionary entry."""
-    channels = read_channel_codes(spark, data_dir).select(F.col("canal_entrada").alias("value"))
-    countries = read_country_codes(spark, data_dir).select(F.col("pais_residencia").alias("value"))
+    """Channel and country values of the raw panel and scoring set that have no dictionary entry.
+
+    Each table is read once: both coded columns are unpivoted into
+    (column, value) pairs, counted, and anti-joined with the two
+    dictionaries tagged by column.
+    """
+    dicts = (read_channel_codes(spark, data_dir)
+             .select(F.lit("canal_entrada").alias("source_column"), F.col("canal_entrada").alias("value"))
+             .unionByName(read_country_codes(spark, data_dir)
+                          .select(F.lit("pais_residencia").alias("source_column"), F.col("pais_residencia").alias("value"))))
     out = None
     for name, df in (("panel", read_panel(spark, data_dir)), ("scoring", read_scoring(spark, data_dir))):
-        for col, dct in (("canal_entrada", channels), ("pais_residencia", countries)):
-            counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count("*").alias("rows")))
-            miss = counts.join(dct, "value", "left_anti").select(
-                F.lit(name).alias("source_table"), F.lit(col).alias("source_column"), "value", "rows")
-            out = miss if out is None else out.unionByName(miss)
+        pairs = df.select(F.inline(F.array(
+            F.struct(F.lit("canal_entrada").alias("source_column"), F.col("canal_entrada").alias("value")),
+            F.struct(F.lit("pais_residencia").alias("source_column"), F.col("pais_residencia").alias("value")),
+        ))).where(F.col("value").isNotNull())
+        counts = pairs.groupBy("source_column", "value").agg(F.count("*").alias("rows"))
+        miss = counts.join(dicts, ["source_column", "value"], "left_anti").select(
+            F.lit(name).alias("source_table"), "source_column", "value", "rows")
+        out = miss if out is None else out.unionByName(miss)
     return out
 
 

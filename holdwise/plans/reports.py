@@ -131,19 +131,27 @@ GROUP BY m.fecha_dato, p.product
 
 
 def product_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products held together in the latest month's complete rows, with each product's holders."""
+    """Pairs of products held together in the latest month's complete rows, with each product's holders.
+
+    Each row emits its held pairs (a < b) and one diagonal entry (a, a) per
+    held product; one aggregation counts both, and the holders of each side
+    are read off the diagonal with windows over the small result.
+    """
     h = load_flag_history(spark, data_dir).where((F.col(PERIOD) == F.lit(LATEST_MONTH)) & complete_flags())
     held = h.select(F.filter(F.transform(product_flags(), lambda x: F.when(x["flag"] == 1, x["product"])),
                              lambda v: v.isNotNull()).alias("held"))
     pairs = held.select(F.explode(F.flatten(F.transform(
-        "held", lambda a: F.transform(F.filter("held", lambda b: b > a),
+        "held", lambda a: F.transform(F.filter("held", lambda b: b >= a),
                                       lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))).alias("_p"))
-    both = pairs.groupBy(F.col("_p.product_a").alias("product_a"), F.col("_p.product_b").alias("product_b")).agg(
+    counts = pairs.groupBy(F.col("_p.product_a").alias("product_a"), F.col("_p.product_b").alias("product_b")).agg(
         F.count("*").alias("both"))
-    holders = held.select(F.explode("held").alias("product")).groupBy("product").agg(F.count("*").alias("holders"))
-    ha = holders.select(F.col("product").alias("product_a"), F.col("holders").alias("holders_a"))
-    hb = holders.select(F.col("product").alias("product_b"), F.col("holders").alias("holders_b"))
-    return both.join(ha, "product_a").join(hb, "product_b").select("product_a", "product_b", "both", "holders_a", "holders_b")
+    diag = F.max(F.when(F.col("product_a") == F.col("product_b"), F.col("both")))
+    out = counts.select(
+        "product_a", "product_b", "both",
+        diag.over(Window.partitionBy("product_a")).alias("holders_a"),
+        diag.over(Window.partitionBy("product_b")).alias("holders_b"),
+    )
+    return out.where(F.col("product_a") < F.col("product_b"))
 
 
 PRODUCT_COOCCURRENCE_SQL = f"""
@@ -300,21 +308,32 @@ WHERE m.missing_month > m.f
 
 
 def customer_flow_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month: customers present, first-time joiners and leavers for good; the scoring month last."""
+    """Per month: customers present, first-time joiners and leavers for good; the scoring month last.
+
+    One pass: the history is folded per customer (first month, last month,
+    months present) on its existing customer partitioning, joined with the
+    scoring customers, and each customer emits one event per month present
+    (plus one for the scoring month if scored); a single aggregation by
+    month counts them.
+    """
     h = load_history(spark, data_dir, [])
-    scored = load_scoring(spark, data_dir).select(KEY)
-    firsts = h.groupBy(KEY).agg(F.min(PERIOD).alias("_f"), F.max(PERIOD).alias("_l"))
-    per_cust = firsts.join(scored.select(KEY, F.lit(True).alias("_s")), KEY, "left")
-    active = h.groupBy(PERIOD).agg(F.count("*").alias("active"))
-    joiners = per_cust.groupBy(F.col("_f").alias(PERIOD)).agg(F.count("*").alias("joiners"))
-    leavers = per_cust.where(F.col("_s").isNull()).groupBy(F.col("_l").alias(PERIOD)).agg(F.count("*").alias("leavers"))
-    hist = (_month_grid(spark, HISTORY_START, HISTORY_END)
-            .join(active, PERIOD, "left").join(joiners, PERIOD, "left").join(leavers, PERIOD, "left"))
-    last = scored.join(firsts.select(KEY, F.lit(True).alias("_h")), KEY, "left").agg(
-        F.count("*").alias("active"), F.count(F.when(F.col("_h").isNull(), 1)).alias("joiners"))
-    last = last.select(F.lit(SCORING_MONTH).alias(PERIOD), "active", "joiners", F.lit(0).cast("long").alias("leavers"))
-    out = hist.select(PERIOD, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("active", "joiners", "leavers")])
-    return out.unionByName(last)
+    per = h.groupBy(KEY).agg(F.min(PERIOD).alias("_f"), F.max(PERIOD).alias("_l"), F.collect_set(PERIOD).alias("_ms"))
+    scored = load_scoring(spark, data_dir).select(KEY, F.lit(True).alias("_s"))
+    j = per.join(scored, KEY, "full")
+    is_scored = F.col("_s").isNotNull()
+    hist_events = F.transform(F.coalesce(F.col("_ms"), F.array().cast("array<date>")), lambda m: F.struct(
+        m.alias("m"), (m == F.col("_f")).alias("joiner"), ((m == F.col("_l")) & ~is_scored).alias("leaver")))
+    score_event = F.when(is_scored, F.array(F.struct(
+        F.lit(SCORING_MONTH).alias("m"), F.col("_ms").isNull().alias("joiner"), F.lit(False).alias("leaver")))
+    ).otherwise(F.array().cast("array<struct<m:date,joiner:boolean,leaver:boolean>>"))
+    events = j.select(F.explode(F.concat(hist_events, score_event)).alias("_e"))
+    counts = events.groupBy(F.col("_e.m").alias(PERIOD)).agg(
+        F.count("*").alias("active"),
+        F.count(F.when(F.col("_e.joiner"), 1)).alias("joiners"),
+        F.count(F.when(F.col("_e.leaver"), 1)).alias("leavers"))
+    grid = _month_grid(spark, HISTORY_START, SCORING_MONTH)
+    return grid.join(counts, PERIOD, "left").select(
+        PERIOD, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("active", "joiners", "leavers")])
 
 
 CUSTOMER_FLOW_BY_MONTH_SQL = f"""
