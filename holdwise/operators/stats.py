@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdwise.sources.tables import materialize
+
 STEPS_PER_OCTAVE = 64
 
 
@@ -45,44 +47,54 @@ def exact_median(
     value: Column | str,
     out: str = "median",
     count_col: str | None = None,
+    rows_col: str | None = None,
 ) -> DataFrame:
-    """Exact median of ``value`` per group, nulls ignored; one row per group with a value.
+    """Exact median of ``value`` per group, nulls ignored; null for a group with no value.
+
+    ``count_col`` also returns the number of non-null values and ``rows_col``
+    the number of rows, both from the same pre-aggregated table, so a caller
+    needs no second pass over ``df`` for them.
 
-    Groups whose values are all null do not appear; join back to keep them.
-    ``count_col`` also returns the number of non-null values.
+    The pre-aggregated ``(group, value, count)`` table feeds three branches
+    (totals, bucket offsets, the ranked buckets); it is checkpointed once
+    here so ``df`` is computed a single time.
     """
     g = list(group_cols)
     v = F.col(value) if isinstance(value, str) else value
-    vals = (df.select(*[F.col(c) for c in g], v.cast("double").alias("_v"))
-              .where(F.col("_v").isNotNull())
-              .groupBy(*g, "_v").agg(F.count("*").alias("_n"))
-              .withColumn("_b", value_bucket(F.col("_v"))))
+    counted = materialize(df.select(*[F.col(c) for c in g], v.cast("double").alias("_v"))
+                            .groupBy(*g, "_v").agg(F.count("*").alias("_n")))
+    totals = counted.groupBy(*g).agg(F.sum("_n").alias("_rows"),
+                                     F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_n"))), F.lit(0)).alias("_total"))
+    vals = counted.where(F.col("_v").isNotNull()).withColumn("_b", value_bucket(F.col("_v")))
     buckets = vals.groupBy(*g, "_b").agg(F.sum("_n").alias("_bn"))
     w = Window.partitionBy(*g).orderBy("_b") if g else Window.orderBy("_b")
     wall = Window.partitionBy(*g) if g else Window.partitionBy()
     located = (buckets
                .withColumn("_end", F.sum("_bn").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .withColumn("_total", F.sum("_bn").over(wall))
+               .withColumn("_all", F.sum("_bn").over(wall))
                .withColumn("_start", F.col("_end") - F.col("_bn")))
     targets = (located
                .withColumn("_k", F.explode(F.array(
-                   F.floor((F.col("_total") + 1) / 2).cast("long"),
-                   (F.floor(F.col("_total") / 2) + 1).cast("long"))))
+                   F.floor((F.col("_all") + 1) / 2).cast("long"),
+                   (F.floor(F.col("_all") / 2) + 1).cast("long"))))
                .where((F.col("_k") > F.col("_start")) & (F.col("_k") <= F.col("_end")))
-               .select(*g, "_b", "_total", (F.col("_k") - F.col("_start")).alias("_kin"), "_k")
+               .select(*g, "_b", (F.col("_k") - F.col("_start")).alias("_kin"), "_k")
                .dropDuplicates([*g, "_k"]))
     cand = vals.join(targets, on=[*g, "_b"], how="inner")
     wb = Window.partitionBy(*g, "_b", "_k").orderBy("_v")
     picked = (cand
               .withColumn("_run", F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .where((F.col("_run") >= F.col("_kin")) & (F.col("_run") - F.col("_n") < F.col("_kin"))))
-    res = picked.groupBy(*g).agg(
-        F.avg("_v").alias(out),
-        F.first("_total").alias("_total"),
-    )
+    med = picked.groupBy(*g).agg(F.avg("_v").alias(out))
+    if g:
+        res = totals.join(med, g, "left")
+    else:
+        res = totals.join(med, F.lit(True), "left")
     cols = [*[F.col(c) for c in g], F.col(out)]
     if count_col:
-        cols.append(F.col("_total").alias(count_col))
+        cols.append(F.col("_total").cast("long").alias(count_col))
+    if rows_col:
+        cols.append(F.col("_rows").cast("long").alias(rows_col))
     return res.select(*cols)
 
 

@@ -269,9 +269,8 @@ def filled_categories(modes: dict) -> dict[str, Column]:
 def scoring_province_medians(scoring: DataFrame) -> DataFrame:
     """Per non-null scoring province: customers and exact median income (null if none)."""
     rows = scoring.where(F.col("cod_prov").isNotNull())
-    counts = rows.groupBy("cod_prov").agg(F.count("*").alias("customers"))
-    med = exact_median(rows, ["cod_prov"], parse_number("renta"), out="renta_median")
-    return counts.join(med, "cod_prov", "left").select("cod_prov", "customers", "renta_median")
+    med = exact_median(rows, ["cod_prov"], parse_number("renta"), out="renta_median", rows_col="customers")
+    return med.select("cod_prov", "customers", "renta_median")
 
 
 def fit_modes(history: DataFrame) -> dict:

@@ -391,9 +391,8 @@ def province_income_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and province: rows, rows with a numeric income, and the exact median income."""
     h = load_history(spark, data_dir, ["cod_prov", "renta"]).where(F.col("cod_prov").isNotNull())
     h = h.select(PERIOD, "cod_prov", parse_number("renta").alias("_r"))
-    counts = h.groupBy(PERIOD, "cod_prov").agg(F.count("*").alias("customers"), F.count("_r").alias("income_rows"))
-    med = exact_median(h, [PERIOD, "cod_prov"], "_r", out="renta_median")
-    return counts.join(med, [PERIOD, "cod_prov"], "left").select(PERIOD, "cod_prov", "customers", "income_rows", "renta_median")
+    med = exact_median(h, [PERIOD, "cod_prov"], "_r", out="renta_median", count_col="income_rows", rows_col="customers")
+    return med.select(PERIOD, "cod_prov", "customers", "income_rows", "renta_median")
 
 
 PROVINCE_INCOME_BY_MONTH_SQL = f"""
