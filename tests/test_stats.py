@@ -29,7 +29,7 @@ def test_exact_median_matches_brute_force_with_a_hot_group(spark):
         vals = [v for gg, v in rows if gg == g and v is not None]
         if vals:
             assert got[g] == pytest.approx(statistics.median(vals))
-    assert 9 not in got
+    assert got[9] is None
     allv = [v for _, v in rows if v is not None]
     assert overall_median(df, "v").collect()[0][0] == pytest.approx(statistics.median(allv))
 
