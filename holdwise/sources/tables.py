@@ -125,8 +125,13 @@ def write_by_month(df: DataFrame, path: str, period: str = PERIOD) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write a partitioned table, replacing only the partitions present in ``df``."""
-    (df.repartition(*columns).write.mode("overwrite")
+    """Write a partitioned table, replacing only the partitions present in ``df``.
+
+    The ``rebalance`` hint clusters rows by the partition columns, so each
+    table partition gets few files, while adaptive execution splits an
+    oversized table partition over several tasks instead of one straggler.
+    """
+    (df.hint("rebalance", *columns).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*columns)
        .parquet(path))
