@@ -64,6 +64,7 @@ def test_number_text(spark):
 
 
 def test_age_repair_worked_example(spark):
+    # Ages made up for the test.
     ages = ["10", "20", "25", "30", "61", "110", " NA"]
     df = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "i int, age string")
     rep = fit_age_repair(df, parse_number("age"))

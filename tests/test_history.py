@@ -16,6 +16,7 @@ T = dt.datetime
 
 
 def panel_rows(spark, rows):
+    # Panel-like rows made up for the test.
     return spark.createDataFrame(rows, "fecha_dato date, ncodpers long, renta string, flag int, loaded_at timestamp_ntz")
 
 

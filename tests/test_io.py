@@ -8,6 +8,7 @@ from holdwise.sources.tables import csv_scan, csv_sink, result_sink
 
 
 def test_feature_table_round_trip(spark, tmp_path):
+    # Rows made up for the test, with padded and placeholder text.
     df = spark.createDataFrame([(1, 0.5, "NA", None), (2, None, " 35", "004")], "k long, x double, t string, c string")
     path = str(tmp_path / "features")
     csv_sink(df, path)

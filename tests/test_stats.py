@@ -42,6 +42,7 @@ def test_exact_median_even_count_and_ties(spark):
 
 
 def test_income_imputation_worked_example(spark):
+    # Provinces and incomes made up for the test.
     donor = spark.createDataFrame([(1.0, "100"), (1.0, "300"), (2.0, None), (None, "900")], "cod_prov double, renta string")
     target = spark.createDataFrame(
         [(0, 1.0, None), (1, 1.0, "50"), (2, 2.0, None), (3, 3.0, "1000"), (4, None, None), (5, 3.0, "400")],
