@@ -142,7 +142,12 @@ def approx_median(df: DataFrame, group_cols: Sequence[str], value: Column | str,
     accuracy = int(round(100.0 / rank_error))
     sketch = base.groupBy(*g).agg(F.count("_v").alias(count_col),
                                   F.percentile_approx("_v", qs, accuracy).alias("_q"))
-    j = base.join(sketch, g, "inner") if g else base.crossJoin(sketch)
+    if g:
+        j = base.join(sketch, g, "inner")
+    else:
+        n, q = sketch.collect()[0]
+        j = base.select("_v", F.lit(n).alias(count_col),
+                        F.array(*[F.lit(x).cast("double") for x in (q or [None] * len(qs))]).alias("_q"))
     aggs = [F.first(count_col).alias(count_col)]
     for i in range(len(qs)):
         c = F.col("_q")[i]

@@ -83,3 +83,13 @@ def test_auc_matches_pair_count(spark):
         assert got[g]["positives"] == len(pos) and got[g]["negatives"] == len(neg)
     assert got["c"]["auc"] == pytest.approx(0.5)
     assert got["d"]["auc"] is None
+
+
+def test_approx_median_without_groups(spark):
+    vals = [float(v % 97) for v in range(5000)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    r = approx_median(df, [], "v", out="m").collect()[0]
+    at_most = sum(1 for x in vals if x <= r["m"])
+    best = min(abs(sum(1 for x in vals if x <= c) - len(vals) / 2) for c in set(vals))
+    assert r["n"] == len(vals)
+    assert abs(at_most - len(vals) / 2) <= max(0.01 * len(vals), best)
