@@ -417,21 +417,25 @@ def approx_province_income_median(spark: SparkSession, data_dir: str, rank_error
 def panel_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated panel keys: copies, distinct versions, first and last load, and whether the latest is ambiguous.
 
-    Versions are told apart by a 64-bit fingerprint of the whole row.
+    Versions are told apart by a 64-bit fingerprint of the whole row.  Rows
+    are shuffled once by customer; versions are counted per (key,
+    fingerprint), each key's last load comes from a window over its few
+    versions, and one more aggregation per key finishes, all with
+    fixed-width buffers.
     """
     p = read_panel(spark, data_dir)
     fp = row_fingerprint(p, [c for c in p.columns if c not in (PERIOD, KEY)])
-    keyed = p.select(PERIOD, KEY, LOADED_AT, fp.alias("_fp"))
-    agg = keyed.groupBy(PERIOD, KEY).agg(
-        F.count("*").alias("copies"),
-        F.countDistinct("_fp").alias("versions"),
+    keyed = p.select(PERIOD, KEY, LOADED_AT, fp.alias("_fp")).repartition(KEY)
+    versions = keyed.groupBy(PERIOD, KEY, "_fp", LOADED_AT).agg(F.count("*").alias("_c"))
+    last = F.max(LOADED_AT).over(Window.partitionBy(PERIOD, KEY))
+    agg = versions.withColumn("_last", last).groupBy(PERIOD, KEY).agg(
+        F.sum("_c").alias("copies"),
+        F.count("*").alias("versions"),
         F.min(LOADED_AT).alias("first_loaded"),
         F.max(LOADED_AT).alias("last_loaded"),
-        F.max(F.struct(LOADED_AT, "_fp")).alias("_hi"),
-        F.max(F.struct(F.col(LOADED_AT), F.bitwise_not("_fp").alias("_n"))).alias("_lo"),
+        (F.count(F.when(F.col(LOADED_AT) == F.col("_last"), 1)) > 1).alias("conflict"),
     ).where(F.col("copies") > 1)
-    return agg.select(PERIOD, KEY, "copies", "versions", "first_loaded", "last_loaded",
-                      (F.col("_hi._fp") != F.bitwise_not(F.col("_lo._n"))).alias("conflict"))
+    return agg.select(PERIOD, KEY, F.col("copies").cast("long"), "versions", "first_loaded", "last_loaded", "conflict")
 
 
 PANEL_KEY_VERSIONS_SQL = """
