@@ -455,9 +455,11 @@ def scoring_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring customers occurring more than once, with how many distinct versions their copies hold."""
     s = read_scoring(spark, data_dir)
     fp = row_fingerprint(s, [c for c in s.columns if c != KEY])
-    return (s.select(KEY, fp.alias("_fp")).groupBy(KEY)
-             .agg(F.count("*").alias("copies"), F.countDistinct("_fp").alias("versions"))
-             .where(F.col("copies") > 1))
+    keyed = s.select(KEY, fp.alias("_fp")).repartition(KEY)
+    versions = keyed.groupBy(KEY, "_fp").agg(F.count("*").alias("_c"))
+    return (versions.groupBy(KEY)
+                    .agg(F.sum("_c").cast("long").alias("copies"), F.count("*").alias("versions"))
+                    .where(F.col("copies") > 1))
 
 
 SCORING_DUPLICATE_KEYS_SQL = """
