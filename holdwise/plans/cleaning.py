@@ -521,7 +521,8 @@ def vocabulary_unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
         for c in VOCAB_COLUMNS
     ])))
     unseen = vals.join(vocab.select("source_column", "value"), ["source_column", "value"], "left_anti")
-    return unseen.groupBy("source_column", "value").agg(F.countDistinct(KEY).alias("customers"))
+    # Scoring customers are already one row each, so a row count is a customer count.
+    return unseen.groupBy("source_column", "value").agg(F.count("*").alias("customers"))
 
 
 def channel_country_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
