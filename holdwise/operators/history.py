@@ -83,17 +83,16 @@ def distinct_rows_by_key(df: DataFrame, key: str = KEY, what: str = "scoring") -
     """Collapse identical copies of a key; fail if copies of one key differ.
 
     Used for the scoring set, where a repeated customer is allowed only as an
-    exact copy.
+    exact copy.  Rows of a key are ordered by fingerprint; the first is
+    kept, and any row with another fingerprint is a differing copy.
     """
     fp = row_fingerprint(df, [c for c in df.columns if c != key])
-    payload = [c for c in df.columns if c != key]
-    agg = (df.select(key, fp.alias("_fp"), *payload)
-             .groupBy(key)
-             .agg(F.max(F.struct(F.col("_fp"), *[F.col(c) for c in payload])).alias("_hi"),
-                  F.min(F.col("_fp")).alias("_minfp")))
+    w = Window.partitionBy(key).orderBy(F.col("_fp").desc())
+    ranked = df.select("*", fp.alias("_fp")).select(
+        "*", F.row_number().over(w).alias("_rn"), F.first("_fp").over(w).alias("_top"))
     msg = F.concat(F.lit(f"{what}: copies of {key} "), F.col(key).cast("string"), F.lit(" differ"))
-    checked = agg.where(F.when(F.col("_hi._fp") != F.col("_minfp"), F.raise_error(msg)).isNull())
-    return checked.select(*[F.col(key) if c == key else F.col(f"_hi.{c}").alias(c) for c in df.columns])
+    checked = ranked.where(F.when(F.col("_fp") != F.col("_top"), F.raise_error(msg)).isNull() & (F.col("_rn") == 1))
+    return checked.select(*df.columns)
 
 
 def complete_flags(products: Sequence[str] = PRODUCTS) -> Column:
