@@ -9,12 +9,10 @@ Every digest that more than one document hit is checked on the full texts.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdwise.llm.store import documents, saved, scratch_path
+from holdwise.llm.store import documents, saved, scratch_path, setting
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,18 +29,6 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _disk_state(spark: SparkSession):
-    """State of the streams started inside is kept in RocksDB."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
-
-
 def stream_digests(spark: SparkSession, folder: str, schema, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Fold the files of ``folder`` that the state at ``checkpoint`` has not seen into it; return the whole state.
 
@@ -50,7 +36,7 @@ def stream_digests(spark: SparkSession, folder: str, schema, checkpoint: str, fi
     ``group_size``.  A stopped run goes on where it was, and a later run adds
     only files that came meanwhile.
     """
-    with _disk_state(spark):
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
         arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
         (arriving.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("keeper"), F.count("*").alias("group_size"))
          .writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)

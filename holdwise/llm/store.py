@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.sources.tables import job_path, table_path
@@ -22,6 +24,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Jobs started inside run with ``key`` set to ``value``."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, "documents"))
