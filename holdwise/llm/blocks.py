@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from holdwise.llm.store import saved
 from holdwise.llm.utf8 import parts
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,6 +40,15 @@ def packed(docs: DataFrame) -> DataFrame:
     return saved(docs.select("id", "text", "use").mapInArrow(_pack, "block long, use string, ids array<long>, texts array<string>"), "blocks")
 
 
+def to_bytes(values: np.ndarray) -> bytes:
+    """64-bit values as bytes, all lowest bytes first: equal high bytes then lie together and compress to little."""
+    return np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T).tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _slices(keys: np.ndarray, n: int) -> np.ndarray:
     """Where each of ``n`` equal ranges of 64-bit values begins in sorted ``keys``, with the end."""
     edges = (np.arange(1, n, dtype=object) * (1 << 64) // n).astype(np.uint64)
@@ -57,8 +66,8 @@ def _ask(keys_of, slices: int):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.repeat(batch["block"][row].as_py(), len(used))), pa.array([batch["use"][row].as_py()] * len(used), pa.string()),
                          pa.array(np.full(len(used), kind, np.int32)), pa.array(used.astype(np.int32)),
-                         pa.array([keys[at[i] : at[i + 1]].tobytes() for i in used], pa.binary()),
-                         pa.array([counts[at[i] : at[i + 1]].astype(np.uint32).tobytes() for i in used], pa.binary())],
+                         pa.array([to_bytes(keys[at[i] : at[i + 1]]) for i in used], pa.binary()),
+                         pa.array([to_bytes(counts[at[i] : at[i + 1]]) for i in used], pa.binary())],
                         ["block", "use", "kind", "slice", "keys", "counts"])
 
     return ask
@@ -67,17 +76,17 @@ def _ask(keys_of, slices: int):
 def _answer(uses: list[str]):
     def answer(asked: pa.Table) -> pa.Table:
         """Per block the counts of its keys in each use, and in one row the number of keys that occur in each."""
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in asked["keys"]]
+        keys = [from_bytes(x.as_py()) for x in asked["keys"]]
         ends = np.cumsum([len(x) for x in keys])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in asked["counts"]])
+        counts = np.concatenate([from_bytes(x.as_py()) for x in asked["counts"]])
         use = np.repeat(asked["use"].to_numpy(), np.diff(ends, prepend=0))
         totals = np.stack([np.bincount(place, np.where(use == u, counts, 0), place.max() + 1) for u in uses])
         given = totals[:, place].astype(np.uint64)
         distinct = [(totals > 0).sum(axis=1).tolist(), int((totals.sum(axis=0) > 0).sum())]
         none = [None] * (len(asked) - 1)
         return pa.table({"block": asked["block"], "kind": asked["kind"], "slice": asked["slice"],
-                         "counts": pa.array([given[:, e - len(k) : e].tobytes() for k, e in zip(keys, ends)], pa.binary()),
+                         "counts": pa.array([to_bytes(np.ascontiguousarray(given[:, e - len(k) : e])) for k, e in zip(keys, ends)], pa.binary()),
                          "distinct": pa.array([[*distinct[0], distinct[1]], *none], pa.list_(pa.int64())),
                          "total": pa.array([totals.sum(axis=1).astype(np.int64).tolist(), *none], pa.list_(pa.int64()))})
 
@@ -105,5 +114,5 @@ def with_answers(blocks: DataFrame, counts: DataFrame) -> DataFrame:
 
 def answers(given: pa.Scalar, kind: int, uses: int) -> np.ndarray:
     """Counts (uses x keys) of a block's distinct keys of one kind, in ascending order of the keys."""
-    found = [np.frombuffer(x["counts"], np.uint64).reshape(uses, -1) for x in given.as_py() if x["kind"] == kind]
+    found = [from_bytes(x["counts"]).reshape(uses, -1) for x in given.as_py() if x["kind"] == kind]
     return np.concatenate(found, axis=1) if found else np.empty((uses, 0), np.uint64)
