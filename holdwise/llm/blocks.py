@@ -18,26 +18,38 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdwise.llm.store import saved
+from holdwise.llm.store import saved, setting
 from holdwise.llm.utf8 import parts
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
+    held: dict[str, list[pa.RecordBatch]] = {}
+
+    def block(use: str) -> pa.RecordBatch:
+        nonlocal number
+        number += 1
+        rows = pa.Table.from_batches(held.pop(use)).combine_chunks()
+        whole = pa.array([0, len(rows)], pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([use]), pa.ListArray.from_arrays(whole, rows["id"].chunk(0)),
+                                           pa.ListArray.from_arrays(whole, rows["text"].chunk(0))], ["block", "use", "ids", "texts"])
+
     for batch in batches:
-        for group in batch["use"].unique():
-            for part in parts(batch.filter(pc.equal(batch["use"], group)), "text", BLOCK_BYTES):
-                whole = pa.array([0, len(part)], pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([group.as_py()]), pa.ListArray.from_arrays(whole, part["id"]),
-                                                  pa.ListArray.from_arrays(whole, part["text"])], ["block", "use", "ids", "texts"])
-                number += 1
+        for use in batch["use"].unique().to_pylist():
+            for part in parts(batch.filter(pc.equal(batch["use"], use)), "text", BLOCK_BYTES):
+                held.setdefault(use, []).append(part)
+                if sum(x["text"].nbytes for x in held[use]) >= BLOCK_BYTES:
+                    yield block(use)
+    for use in list(held):
+        yield block(use)
 
 
 def packed(docs: DataFrame) -> DataFrame:
     """``docs (id, text, use)`` in blocks of one ``use``: ``block, use, ids, texts``."""
-    return saved(docs.select("id", "text", "use").mapInArrow(_pack, "block long, use string, ids array<long>, texts array<string>"), "blocks")
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
+        return saved(docs.select("id", "text", "use").mapInArrow(_pack, "block long, use string, ids array<long>, texts array<string>"), "blocks")
 
 
 def to_bytes(values: np.ndarray) -> bytes:
