@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,12 +54,12 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def to_bytes(values: np.ndarray) -> bytes:
-    """64-bit values as bytes, all lowest bytes first: equal high bytes then lie together and compress to little."""
-    return np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T).tobytes()
+    """64-bit values compressed, all lowest bytes first, so that equal high bytes lie together."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T).data)
 
 
 def from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _slices(keys: np.ndarray, n: int) -> np.ndarray:
@@ -119,12 +120,12 @@ def counted(blocks: DataFrame, keys_of, uses: list[str]) -> DataFrame:
 
 
 def with_answers(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """``blocks`` with the column ``answers``, for ``answers``."""
+    """``blocks`` with the column ``answers``, for ``answers``; null for a block without keys."""
     mine = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("kind", "slice", "counts"))).alias("answers"))
-    return blocks.join(mine, "block")
+    return blocks.join(mine, "block", "left")
 
 
 def answers(given: pa.Scalar, kind: int, uses: int) -> np.ndarray:
     """Counts (uses x keys) of a block's distinct keys of one kind, in ascending order of the keys."""
-    found = [from_bytes(x["counts"]).reshape(uses, -1) for x in given.as_py() if x["kind"] == kind]
+    found = [from_bytes(x["counts"]).reshape(uses, -1) for x in given.as_py() or () if x["kind"] == kind]
     return np.concatenate(found, axis=1) if found else np.empty((uses, 0), np.uint64)
