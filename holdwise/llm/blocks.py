@@ -10,6 +10,7 @@ meet in one task, and the counts go back in the order of the keys.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from holdwise.llm.utf8 import parts
 BLOCK_BYTES = 4 << 20
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     held: dict[str, list[pa.RecordBatch]] = {}
 
@@ -39,18 +40,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for use in batch["use"].unique().to_pylist():
-            for part in parts(batch.filter(pc.equal(batch["use"], use)), "text", BLOCK_BYTES):
+            for part in parts(batch.filter(pc.equal(batch["use"], use)), "text", most):
                 held.setdefault(use, []).append(part)
-                if sum(x["text"].nbytes for x in held[use]) >= BLOCK_BYTES:
+                if sum(x["text"].nbytes for x in held[use]) >= most:
                     yield block(use)
     for use in list(held):
         yield block(use)
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """``docs (id, text, use)`` in blocks of one ``use``: ``block, use, ids, texts``."""
+def packed(docs: DataFrame, most: int = BLOCK_BYTES) -> DataFrame:
+    """``docs (id, text, use)`` in blocks of one ``use`` and about ``most`` bytes: ``block, use, ids, texts``."""
     with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
-        return saved(docs.select("id", "text", "use").mapInArrow(_pack, "block long, use string, ids array<long>, texts array<string>"), "blocks")
+        return saved(docs.select("id", "text", "use").mapInArrow(partial(_pack, most), "block long, use string, ids array<long>, texts array<string>"), "blocks")
 
 
 def to_bytes(values: np.ndarray) -> bytes:
@@ -129,3 +130,55 @@ def answers(given: pa.Scalar, kind: int, uses: int) -> np.ndarray:
     """Counts (uses x keys) of a block's distinct keys of one kind, in ascending order of the keys."""
     found = [from_bytes(x["counts"]).reshape(uses, -1) for x in given.as_py() or () if x["kind"] == kind]
     return np.concatenate(found, axis=1) if found else np.empty((uses, 0), np.uint64)
+
+
+def _ask_owners(keys_of, slices: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = batch["answers"] if "answers" in batch.schema.names else [None] * len(batch)
+            for row in range(len(batch)):
+                for kind, keys, ids in keys_of(batch["ids"][row].values.to_numpy(), batch["texts"][row].values, given[row]):
+                    keys, first, last = owners(keys, ids)
+                    at = _slices(keys, slices)
+                    used = np.flatnonzero(np.diff(at))
+                    cut = lambda x: pa.array([to_bytes(x[at[i] : at[i + 1]]) for i in used], pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(batch["block"][row].as_py(), len(used))), pa.array(np.full(len(used), kind, np.int32)),
+                         pa.array(used.astype(np.int32)), cut(keys), cut(first), cut(last - first)], ["block", "kind", "slice", "keys", "first", "more"])
+
+    return ask
+
+
+def owners(keys: np.ndarray, first: np.ndarray, last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys with the smallest and the largest id that has each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+    if not len(start):
+        return keys, first[:0], first[:0]
+    return keys[start], np.minimum.reduceat(first[order], start), np.maximum.reduceat((first if last is None else last)[order], start)
+
+
+def _answer_owners(asked: pa.Table) -> pa.Table:
+    keys = [from_bytes(x.as_py()) for x in asked["keys"]]
+    ends = np.cumsum([len(x) for x in keys])
+    keys = np.concatenate(keys)
+    first = np.concatenate([from_bytes(x.as_py()) for x in asked["first"]]).view(np.int64)
+    last = first + np.concatenate([from_bytes(x.as_py()) for x in asked["more"]]).view(np.int64)
+    known, first, last = owners(keys, first, last)
+    place = np.searchsorted(known, keys)
+    given = np.stack([first[place], last[place] - first[place]])
+    starts = np.concatenate([[0], ends[:-1]])
+    return pa.table({"block": asked["block"], "kind": asked["kind"], "slice": asked["slice"],
+                     "counts": pa.array([to_bytes(np.ascontiguousarray(given[:, a:b])) for a, b in zip(starts, ends)], pa.binary())})
+
+
+def owned(blocks: DataFrame, keys_of) -> DataFrame:
+    """For hashed keys, the smallest id that has each in the whole table, and how far the largest is above it.
+
+    ``keys_of(ids, texts, answers)`` yields kinds with their keys and the id of
+    each.  ``answers`` reads the result, two numbers for each key of a block.
+    """
+    slices = 3 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = blocks.mapInArrow(_ask_owners(keys_of, slices), "block long, kind int, slice int, keys binary, first binary, more binary")
+    return saved(asked.groupBy("kind", "slice").applyInArrow(_answer_owners, "block long, kind int, slice int, counts binary"), "owners")
