@@ -36,7 +36,9 @@ def stream_digests(spark: SparkSession, folder: str, schema, checkpoint: str, fi
     ``group_size``.  A stopped run goes on where it was, and a later run adds
     only files that came meanwhile.
     """
-    with setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+    # Each partition has a store of its own, most of them small: do not reserve disk for their logs.
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB), \
+            setting(spark, "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false"):
         arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
         (arriving.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("keeper"), F.count("*").alias("group_size"))
          .writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
