@@ -588,7 +588,7 @@ def raw_attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(F.struct(
             F.lit(c).alias("source_column"),
             F.col(c).isNull().cast("int").alias("nulls"),
-            is_na_text(c).cast("int").alias("na_text"),
+            F.coalesce(is_na_text(c), F.lit(False)).cast("int").alias("na_text"),
             (F.col(c).isNotNull() & ~is_na_text(c) & num.isNull()).cast("int").alias("non_numeric"),
             F.coalesce(out, F.lit(False)).cast("int").alias("out_of_range"),
         ))
