@@ -190,3 +190,14 @@ def test_quality_is_told_apart_on_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in scored)
     known = [r for r in scored if r.quality is not None]
     assert sum((r.score >= 0.3) == (r.quality == 1) for r in known) >= 0.95 * len(known)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_members():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 400, size, dtype=np.uint64)) for size in (0, 1, 40, 41, 300)]
+    found = near_dedup.sketches(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets]), len(sets))
+    bits = np.unpackbits(np.ascontiguousarray(found).view(np.uint8), axis=1)
+    for a, x in zip(bits, sets):
+        for b, y in zip(bits, sets):
+            assert (a != b).sum() <= len(np.setxor1d(x, y))
+    assert (bits[2] != bits[3]).any()
