@@ -50,13 +50,14 @@ def read_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_panel(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The panel as a stream of arriving files.
 
-    ``data_dir`` is watched for Parquet files named like the panel table; each
-    new file is one delivery.  The schema is declared, never inferred.
+    ``data_dir`` is watched for Parquet files, or folders of part files, named
+    like the panel table; each new file is one delivery.  The schema is
+    declared, never inferred.
     """
-    reader = spark.readStream.schema(PANEL_SCHEMA).option("pathGlobFilter", "panel*.parquet")
+    reader = spark.readStream.schema(PANEL_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(table_path(data_dir, "panel*"))
 
 
 def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -88,6 +89,11 @@ def result_sink(df: DataFrame, path: str, order_col: str = "ncodpers") -> None:
     _csv_writer(df.orderBy(order_col).select("ncodpers", "changed")).csv(path)
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """A result written by :func:`result_sink`."""
+    return spark.read.option("header", True).schema("ncodpers long, changed string").csv(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job tables.
 

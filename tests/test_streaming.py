@@ -49,6 +49,15 @@ def test_stream_survives_restart_and_replay(spark, small_dir, tmp_path):
     assert sorted(read_counts(spark, counts).collect()) == sorted(exp_counts.collect())
 
 
+def test_stream_reads_a_panel_stored_as_a_folder(spark, small_dir, tmp_path):
+    panel = read_panel(spark, small_dir)
+    panel.repartition(3).write.parquet(str(tmp_path / "data" / "panel.parquet"))
+    seen = []
+    (stream_panel(spark, str(tmp_path / "data")).writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+     .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start().awaitTermination())
+    assert sum(seen) == panel.count()
+
+
 def test_batch_upsert_is_idempotent_and_merges_later_rows(spark, small_dir, tmp_path):
     panel = read_panel(spark, small_dir)
     cut = panel.agg(F.expr("percentile_approx(loaded_at, 0.5)")).collect()[0][0]
