@@ -41,20 +41,21 @@ def latest_versions(
     columns: Sequence[str] | None = None,
     cluster_by: Sequence[str] | None = (KEY,),
     what: str = "panel",
+    every_tie: bool = False,
 ) -> DataFrame:
     """One row per ``key``: the version with the greatest ``order`` value.
 
     Exact repeats count once.  Different rows tied at the greatest ``order``
-    make the job fail.  ``columns`` limits the returned columns (default:
+    make the job fail; with ``every_tie``, so do different rows tied at any
+    other ``order`` value.  ``columns`` limits the returned columns (default:
     all, in input order); the tie check still compares whole rows.
     ``cluster_by`` hash-partitions the input on a prefix of the key so that
     later per-customer work reuses the same partitioning without another
     shuffle.
 
     Within each key the rows are ordered by (``order``, fingerprint)
-    descending; the first row is kept.  Any row with the first row's load
-    time but another fingerprint is a different version tied at the latest
-    load, and fails the job.
+    descending; the first row is kept.  A row with the load time of the row
+    before it but another fingerprint is a different version tied with it.
     """
     key = list(key)
     keep = list(columns) if columns is not None else list(df.columns)
@@ -67,15 +68,16 @@ def latest_versions(
     ranked = src.select(
         "*",
         F.row_number().over(w).alias("_rn"),
-        F.first("_ord").over(w).alias("_top_ord"),
-        F.first("_fp").over(w).alias("_top_fp"),
+        (F.lag("_ord") if every_tie else F.first("_ord")).over(w).alias("_tied_ord"),
+        (F.lag("_fp") if every_tie else F.first("_fp")).over(w).alias("_tied_fp"),
     )
-    conflict = (F.col("_ord") == F.col("_top_ord")) & (F.col("_fp") != F.col("_top_fp"))
+    conflict = (F.col("_ord") == F.col("_tied_ord")) & (F.col("_fp") != F.col("_tied_fp"))
     msg = F.concat(
-        F.lit(f"{what}: different rows share the latest {order} for key "),
+        F.lit(f"{what}: different rows share the {'same' if every_tie else 'latest'} {order} for key "),
         F.to_json(F.struct(*[F.col(k) for k in key])),
     )
-    checked = ranked.where(F.when(conflict, F.raise_error(msg)).isNull() & (F.col("_rn") == 1))
+    # One expression, so that the check cannot run after the filter has dropped the tied row.
+    checked = ranked.where(F.when(conflict, F.raise_error(msg).cast("boolean")).otherwise(F.col("_rn") == 1))
     return checked.select(*[F.col("_ord").alias(order) if c == order else F.col(c) for c in keep])
 
 
@@ -91,7 +93,7 @@ def distinct_rows_by_key(df: DataFrame, key: str = KEY, what: str = "scoring") -
     ranked = df.select("*", fp.alias("_fp")).select(
         "*", F.row_number().over(w).alias("_rn"), F.first("_fp").over(w).alias("_top"))
     msg = F.concat(F.lit(f"{what}: copies of {key} "), F.col(key).cast("string"), F.lit(" differ"))
-    checked = ranked.where(F.when(F.col("_fp") != F.col("_top"), F.raise_error(msg)).isNull() & (F.col("_rn") == 1))
+    checked = ranked.where(F.when(F.col("_fp") != F.col("_top"), F.raise_error(msg).cast("boolean")).otherwise(F.col("_rn") == 1))
     return checked.select(*df.columns)
 
 

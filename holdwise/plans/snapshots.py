@@ -1,15 +1,10 @@
-"""The current history table: latest version per (month, customer).
-
-The table is Parquet partitioned by ``fecha_dato`` and a customer bucket
-(a fixed hash of ``ncodpers``).  Merging a delivery touches only the
-(month, bucket) partitions it contains: the delivery is reduced to its
-latest versions, the stored rows of those partitions are read back, both
-are reduced together by the same latest-load rule, the result is
-checkpointed (so the partitions being replaced are no longer read from),
-and the partitions are overwritten with dynamic partition overwrite.  A late
-restatement of an old month therefore rewrites a sliver of that month, not
-all of it.  The rule is idempotent and order-independent, so a rerun, a
-repeated delivery or a replayed streaming batch leaves the table unchanged.
+"""The history table: every delivered row, reduced to the latest version per (month, customer) on read.
+
+The table is Parquet partitioned by ``fecha_dato`` and a customer bucket (a
+fixed hash of ``ncodpers``).  A delivery only adds files, so a stop at any
+moment leaves earlier rows as they are.  A delivery that arrives again, or is
+replayed after a stop, adds exact repeats, which the reduction counts once.
+Readers of a few (month, bucket) partitions scan no others.
 """
 
 from __future__ import annotations
@@ -23,7 +18,7 @@ from pyspark.sql import types as T
 from holdwise.operators.history import as_of, latest_versions
 from holdwise.plans.sql_common import HISTORY_CTE, history_cte
 from holdwise.schema import KEY, PANEL_COLUMNS, PANEL_SCHEMA, PERIOD, month_index, month_number
-from holdwise.sources.tables import job_path, materialize, path_exists, read_panel, write_partitioned
+from holdwise.sources.tables import append_partitioned, job_path, read_panel, read_written
 
 AS_OF_DEFAULT = _dt.datetime(2016, 2, 1, 0, 0, 0)
 CUSTOMER_BUCKETS = 16
@@ -41,7 +36,7 @@ def partition_key(period: Column | str = PERIOD, bucket: Column | str = BUCKET)
     return month_index(period) * 1000 + b
 
 
-def touched_partitions(spark: SparkSession, table: DataFrame, touched: list) -> DataFrame:
+def touched_partitions(table: DataFrame, touched: list) -> DataFrame:
     """Rows of ``table`` in exactly the (month, bucket) partitions listed in ``touched``.
 
     The predicate uses partition columns only, so the scan reads just those
@@ -51,43 +46,30 @@ def touched_partitions(spark: SparkSession, table: DataFrame, touched: list) ->
     return table.where(partition_key().isin(keys))
 
 
-def upsert_history(spark: SparkSession, rows: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> list:
-    """Merge delivered panel rows into the history table at ``path``.
+def upsert_history(rows: DataFrame, path: str, buckets: int = CUSTOMER_BUCKETS) -> None:
+    """Add delivered panel rows to the history table at ``path``."""
+    append_partitioned(rows.select(*PANEL_COLUMNS).withColumn(BUCKET, customer_bucket(buckets)), path, [PERIOD, BUCKET])
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """All delivered rows with their bucket, typed as the panel."""
+    return read_written(spark, path, T.StructType(PANEL_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())]))
+
 
-    Returns the (month, bucket) partitions the delivery touched.  Different
-    rows tied at a key's latest load time, within the delivery or against
-    the table, fail the merge before anything is written.
+def read_history_table(spark: SparkSession, path: str, every_tie: bool = False) -> DataFrame:
+    """The current history: the latest version of each (month, customer).
+
+    Different rows tied at a key's latest load time fail the read; with
+    ``every_tie``, so do rows tied at an earlier one.
     """
-    rows = rows.select(*PANEL_COLUMNS).withColumn(BUCKET, customer_bucket(buckets))
-    touched = [(r[0], r[1]) for r in rows.select(PERIOD, BUCKET).distinct().collect()]
-    if not touched:
-        return []
-    latest = latest_versions(rows)
-    if path_exists(spark, path):
-        current = touched_partitions(spark, read_history_partitions(spark, path), touched)
-        merged = materialize(latest_versions(current.unionByName(latest)))
-    else:
-        merged = latest
-    write_partitioned(merged, path, [PERIOD, BUCKET])
-    return touched
-
-
-def read_history_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history with its bucket column, typed as the panel."""
-    schema = T.StructType(PANEL_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
-
-
-def read_history_table(spark: SparkSession, path: str) -> DataFrame:
-    """The history table with the panel's column order."""
-    return read_history_partitions(spark, path).select(*PANEL_COLUMNS)
-
-
-def history_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current history table from the panel and return it as written."""
-    path = job_path(spark, "history_snapshot")
-    upsert_history(spark, read_panel(spark, data_dir), path)
-    return read_history_table(spark, path)
+    return latest_versions(read_deliveries(spark, path).select(*PANEL_COLUMNS), every_tie=every_tie)
+
+
+def history_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the panel into the history table at ``table`` (default: a new one) and return the current history."""
+    table = table or job_path(spark, "history_snapshot")
+    upsert_history(read_panel(spark, data_dir), table)
+    return read_history_table(spark, table)
 
 
 def history_as_of(spark: SparkSession, data_dir: str, cutoff: _dt.datetime = AS_OF_DEFAULT) -> DataFrame:

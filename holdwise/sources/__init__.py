@@ -7,7 +7,6 @@ from holdwise.sources.tables import (
     job_path,
     materialize,
     path_exists,
-    read_by_month,
     read_channel_codes,
     read_country_codes,
     read_panel,
@@ -15,8 +14,6 @@ from holdwise.sources.tables import (
     result_sink,
     stream_panel,
     table_path,
-    write_by_month,
-    write_partitioned,
 )
 
 __all__ = [
@@ -26,7 +23,6 @@ __all__ = [
     "job_path",
     "materialize",
     "path_exists",
-    "read_by_month",
     "read_channel_codes",
     "read_country_codes",
     "read_panel",
@@ -34,6 +30,4 @@ __all__ = [
     "result_sink",
     "stream_panel",
     "table_path",
-    "write_by_month",
-    "write_partitioned",
 ]

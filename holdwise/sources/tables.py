@@ -11,13 +11,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdwise.schema import (
     CHANNEL_CODES_SCHEMA,
     COUNTRY_CODES_SCHEMA,
     PANEL_SCHEMA,
-    PERIOD,
     SCORING_SCHEMA,
 )
 
@@ -125,33 +123,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_by_month(df: DataFrame, path: str, period: str = PERIOD) -> None:
-    """Write a table partitioned by snapshot month, replacing only the months present in ``df``."""
-    write_partitioned(df, path, [period])
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh folder and read back, so that later reads scan only the columns they use."""
+    path = job_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write a partitioned table, replacing only the partitions present in ``df``.
+def append_partitioned(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Add rows to a partitioned table.
 
     The ``rebalance`` hint clusters rows by the partition columns, so each
     table partition gets few files, while adaptive execution splits an
     oversized table partition over several tasks instead of one straggler.
     """
-    (df.hint("rebalance", *columns).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*columns)
-       .parquet(path))
+    df.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet(path)
 
 
-def read_by_month(spark: SparkSession, path: str, schema=None, period: str = PERIOD) -> DataFrame:
-    """Read a month-partitioned table back with its columns in their written order."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if schema is not None:
-        df = df.select([F.col(f.name) for f in schema.fields])
-    return df
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table with the columns of ``schema`` in their order; empty if nothing has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*[f.name for f in df.schema.fields]) if isinstance(schema, str) else df.select(*schema.names)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
