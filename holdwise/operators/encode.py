@@ -2,17 +2,14 @@
 
 A fitted vocabulary numbers the sorted distinct values of a column from 0,
 sorting each column in its own type (numbers numerically, so -1 < 2 < 10).
-Like a fitted Spark ML model, a vocabulary or dictionary is a small
-statistic: it is collected to the driver once, after a size check, and
-applied as a map literal inside the same projection as the rest of the
-cleaning, so encoding costs no join and no shuffle.  A value missing from
-the mapping fails the job with ``raise_error`` instead of becoming null.
+Vocabularies and dictionaries are tables of any size, joined to the rows they
+encode; Spark broadcasts the small ones.  A value without a code fails the job
+with ``raise_error`` instead of becoming null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +20,7 @@ MAX_MAPPING_ENTRIES = 100_000
 
 
 class MappingTooLarge(ValueError):
-    """A lookup table exceeded the size allowed for a map literal."""
+    """A lookup table exceeded the size allowed for the driver."""
 
 
 def collect_mapping(df: DataFrame, key: str, value: str, max_entries: int = MAX_MAPPING_ENTRIES) -> dict:
@@ -42,37 +39,19 @@ def collect_mapping(df: DataFrame, key: str, value: str, max_entries: int = MAX_
     return out
 
 
-def map_literal(mapping: Mapping) -> Column:
-    """A Spark map literal of a Python dict."""
-    if not mapping:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
+def encode_column(df: DataFrame, column: str, codes: DataFrame, what: str, null_code: int | None = None,
+                  unseen_code: int | None = None) -> DataFrame:
+    """Replace the text in ``column`` by its code in ``codes`` (``value``, ``code``; no value twice).
 
-
-def lookup_or_fail(c: Column, mapping: Mapping, what: str, null_code=None, on_unknown="error") -> Column:
-    """Code of ``c`` in ``mapping``; null input gives ``null_code``.
-
-    An unknown value fails the job when ``on_unknown`` is ``"error"``;
-    ``"extend"`` gives it the code one past the largest known code.
+    Null becomes ``null_code``.  A value without a code becomes
+    ``unseen_code``, or fails the job if that is not given.
     """
-    m = map_literal(mapping)
-    found = F.try_element_at(m, c) if mapping else F.lit(None).cast("int")
-    if on_unknown == "error":
-        miss = F.raise_error(F.concat(F.lit(f"{what}: no code for value '"), c.cast("string"), F.lit("'"))).cast("int")
-    elif on_unknown == "extend":
-        miss = F.lit(max(mapping.values(), default=-1) + 1)
-    else:
-        raise ValueError(f"on_unknown must be 'error' or 'extend', not {on_unknown!r}")
-    coded = F.coalesce(found, miss)
-    if null_code is None:
-        return F.when(c.isNull(), F.lit(None)).otherwise(coded)
-    return F.when(c.isNull(), F.lit(null_code)).otherwise(coded)
-
-
-def dictionary_encode(c: Column | str, dictionary: Mapping, what: str, null_code=None) -> Column:
-    """Encode with a fixed caller-supplied dictionary (see :func:`lookup_or_fail`)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return lookup_or_fail(col, dictionary, what, null_code)
+    value, code = f"_{column}_value", f"_{column}_code"
+    failed = F.raise_error(F.concat(F.lit(f"{what}: no code for value '"), F.col(column), F.lit("'"))).cast("int")
+    other = failed if unseen_code is None else F.lit(unseen_code)
+    coded = F.when(F.col(column).isNull(), F.lit(null_code).cast("int")).otherwise(F.coalesce(F.col(code), other))
+    lookup = codes.select(F.col("value").alias(value), F.col("code").cast("int").alias(code))
+    return df.join(lookup, F.col(column) == F.col(value), "left").withColumn(column, coded).drop(value, code)
 
 
 def fit_vocabulary(df: DataFrame, columns: Mapping[str, Column], numeric: Sequence[str] = ()) -> DataFrame:
@@ -97,20 +76,3 @@ def fit_vocabulary(df: DataFrame, columns: Mapping[str, Column], numeric: Sequen
         allv = allv.unionByName(p)
     w = Window.partitionBy("source_column").orderBy(F.col("_num").asc_nulls_last(), F.col("_txt").asc_nulls_last())
     return allv.select("source_column", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
-
-
-def vocabulary_mappings(vocab: DataFrame, max_entries: int = MAX_MAPPING_ENTRIES) -> dict[str, dict[str, int]]:
-    """Collect a fitted vocabulary to ``{column: {value text: code}}`` after a size check."""
-    rows = vocab.limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise MappingTooLarge(f"vocabulary: more than {max_entries} entries")
-    out: dict[str, dict[str, int]] = {}
-    for r in rows:
-        out.setdefault(r["source_column"], {})[r["value"]] = r["code"]
-    return out
-
-
-def label_encode(c: Column, mapping: Mapping[str, int], what: str, numeric: bool = False, on_unknown="error") -> Column:
-    """Apply a fitted vocabulary; by default a value it has never seen fails the job."""
-    key = number_text(c) if numeric else c.cast("string")
-    return lookup_or_fail(key, mapping, what, on_unknown=on_unknown)

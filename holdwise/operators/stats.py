@@ -103,10 +103,11 @@ def overall_median(df: DataFrame, value: Column | str) -> DataFrame:
     return exact_median(df, [], value)
 
 
-def column_mode(df: DataFrame, value: Column | str, out: str = "mode") -> DataFrame:
-    """One-row most frequent non-null value; on a tie the smallest value wins."""
+def column_mode(df: DataFrame, value: Column | str, out: str = "mode", weight: str | None = None) -> DataFrame:
+    """One-row most frequent non-null value, rows counting ``weight`` times; on a tie the smallest value wins."""
     v = F.col(value) if isinstance(value, str) else value
-    counts = df.select(v.alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").count()
+    rows = df.select(v.alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_n")).where(F.col("_v").isNotNull())
+    counts = rows.groupBy("_v").agg(F.sum("_n").alias("count"))
     best = counts.agg(F.min(F.struct((-F.col("count")).alias("_neg"), F.col("_v"))).alias("_m"))
     return best.select(F.col("_m._v").alias(out))
 

@@ -26,13 +26,13 @@ The recipe, column by column:
   statistics have been taken from every row.
 
 Fitting is a handful of aggregations whose small results (medians, means,
-modes, vocabularies, dictionaries) are collected after size checks, the
-way a Spark ML estimator returns a model; applying them is a single
-projection with no join.
+modes) are collected, the way a Spark ML estimator returns a model.
+Vocabularies and dictionaries stay tables, joined to the rows they encode.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -51,10 +51,8 @@ from holdwise.functions.text import (
 )
 from holdwise.operators.encode import (
     collect_mapping,
-    dictionary_encode,
+    encode_column,
     fit_vocabulary,
-    label_encode,
-    vocabulary_mappings,
 )
 from holdwise.operators.history import complete_flags
 from holdwise.operators.stats import column_mode, exact_median, overall_median
@@ -67,6 +65,7 @@ from holdwise.sources.tables import (
     read_country_codes,
     read_panel,
     read_scoring,
+    written,
 )
 
 INCOME_RANGE = (0.0, 1_500_000.0)
@@ -171,7 +170,7 @@ def fit_age_repair(df: DataFrame, age: Column) -> AgeRepair:
 
 @dataclass
 class CleaningModel:
-    """Statistics fitted on the history and the scoring set, applied as one projection per table."""
+    """Statistics fitted on the history and the scoring set, applied to each table in one pass."""
 
     province_medians: dict = field(default_factory=dict)
     income_fallback: float | None = None
@@ -182,10 +181,10 @@ class CleaningModel:
     history_join_year: float | None = None
     scoring_join_year: float | None = None
     modes: dict = field(default_factory=dict)
-    vocabulary: dict = field(default_factory=dict)
-    channels: dict = field(default_factory=dict)
-    countries: dict = field(default_factory=dict)
-    on_unseen: str = "error"
+    vocabulary: DataFrame | None = None
+    unseen_codes: dict = field(default_factory=dict)
+    channels: DataFrame | None = None
+    countries: DataFrame | None = None
 
     # ------------------------------------------------------------ pieces
     def income_step1(self, renta: Column, cod_prov: Column) -> Column:
@@ -199,15 +198,10 @@ class CleaningModel:
         age = self.history_age if which == "history" else self.scoring_age
         ctype = self.history_customer_type if which == "history" else self.scoring_customer_type
         year = self.history_join_year if which == "history" else self.scoring_join_year
-        filled = filled_categories(self.modes)
-        v = self.vocabulary
-        enc = {c: label_encode(filled[c], v.get(c, {}), f"label encoding {c}", numeric=c in NUMERIC_VOCAB,
-                               on_unknown=self.on_unseen)
-               for c in VOCAB_COLUMNS}
+        enc = category_texts(self.modes)
         return {
             "ind_empleado": enc["ind_empleado"],
-            "pais_residencia": dictionary_encode(
-                F.coalesce(F.col("pais_residencia"), F.lit(DEFAULT_COUNTRY)), self.countries, "country dictionary"),
+            "pais_residencia": F.coalesce(F.col("pais_residencia"), F.lit(DEFAULT_COUNTRY)),
             "sexo": enc["sexo"],
             "age": repaired_age(parse_number("age"), age),
             "fecha_alta": F.coalesce(extract_year("fecha_alta").cast("double"), F.lit(year).cast("double")),
@@ -219,27 +213,32 @@ class CleaningModel:
             "indresi": flag_equals("indresi", "S"),
             "indext": flag_differs("indext", "N").cast("double"),
             "conyuemp": enc["conyuemp"],
-            "canal_entrada": dictionary_encode("canal_entrada", self.channels, "channel dictionary",
-                                               null_code=CHANNEL_NULL_CODE).cast("short"),
+            "canal_entrada": F.col("canal_entrada"),
             "indfall": flag_differs("indfall", "N"),
             "cod_prov": F.coalesce(F.col("cod_prov"), F.lit(-1.0)).cast("int"),
             "ind_actividad_cliente": enc["ind_actividad_cliente"],
             "segmento": enc["segmento"],
         }
 
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        rows = encode_categories(rows, self.vocabulary, self.unseen_codes)
+        rows = encode_column(rows, "pais_residencia", country_lookup(self.countries), "country dictionary")
+        rows = encode_column(rows, "canal_entrada", channel_lookup(self.channels), "channel dictionary", null_code=CHANNEL_NULL_CODE)
+        return rows.withColumn("canal_entrada", F.col("canal_entrada").cast("short"))
+
     def transform_history(self, history: DataFrame, products=PRODUCTS) -> DataFrame:
         """Cleaned history rows; rows with a null product flag are dropped."""
         exprs = self._common("history")
         exprs["renta"] = scale_fixed(self.history_income(F.col("renta"), F.col("cod_prov")), *INCOME_RANGE)
         cols = [F.col(PERIOD), F.col(KEY)] + [exprs[c].alias(c) for c in CLEAN_ATTRIBUTES]
         cols += [F.col(p).cast("int").alias(p) for p in products]
-        return history.where(complete_flags(products)).select(*cols)
+        return self._encoded(history.where(complete_flags(products)).select(*cols))
 
     def transform_scoring(self, scoring: DataFrame) -> DataFrame:
         """Cleaned scoring customers; income is scaled but not filled."""
         exprs = self._common("scoring")
         exprs["renta"] = scale_fixed(parse_number("renta"), *INCOME_RANGE)
-        return scoring.select(F.col(KEY), *[exprs[c].alias(c) for c in CLEAN_ATTRIBUTES])
+        return self._encoded(scoring.select(F.col(KEY), *[exprs[c].alias(c) for c in CLEAN_ATTRIBUTES]))
 
 
 def province_donor(medians: dict) -> Column:
@@ -266,6 +265,27 @@ def filled_categories(modes: dict) -> dict[str, Column]:
     return out
 
 
+def category_texts(modes: dict) -> dict[str, Column]:
+    """The filled categorical columns as the texts that the vocabulary lists."""
+    return {c: number_text(v) if c in NUMERIC_VOCAB else v.cast("string") for c, v in filled_categories(modes).items()}
+
+
+def encode_categories(rows: DataFrame, vocabulary: DataFrame, unseen_codes: dict | None = None) -> DataFrame:
+    """Replace the eight categorical texts by their vocabulary codes; see :func:`encode_column` for unseen values."""
+    for c in VOCAB_COLUMNS:
+        rows = encode_column(rows, c, vocabulary.where(F.col("source_column") == c), f"label encoding {c}",
+                             unseen_code=(unseen_codes or {}).get(c))
+    return rows
+
+
+def channel_lookup(channel_codes: DataFrame) -> DataFrame:
+    return channel_codes.select(F.col("canal_entrada").alias("value"), "code")
+
+
+def country_lookup(country_codes: DataFrame) -> DataFrame:
+    return country_codes.select(F.col("pais_residencia").alias("value"), "code")
+
+
 def scoring_province_medians(scoring: DataFrame) -> DataFrame:
     """Per non-null scoring province: customers and exact median income (null if none)."""
     rows = scoring.where(F.col("cod_prov").isNotNull())
@@ -273,11 +293,11 @@ def scoring_province_medians(scoring: DataFrame) -> DataFrame:
     return med.select("cod_prov", "customers", "renta_median")
 
 
-def fit_modes(history: DataFrame) -> dict:
+def fit_modes(history: DataFrame, weight: str | None = None) -> dict:
     """History modes of the employee status and new-customer flag."""
     out = {}
     for c in MODE_COLUMNS:
-        r = column_mode(history, F.col(c)).collect()
+        r = column_mode(history, F.col(c), weight=weight).collect()
         out[c] = r[0][0] if r else None
     return out
 
@@ -288,18 +308,21 @@ def _first_value(df: DataFrame):
 
 
 def fit_cleaning(history: DataFrame, scoring: DataFrame, channel_codes: DataFrame, country_codes: DataFrame,
-                 on_unseen: str = "error", parallelism: int = 8) -> CleaningModel:
-    """Fit every statistic of the recipe; ``history`` and ``scoring`` should be materialized.
+                 on_unseen: str = "error", parallelism: int = 8, clean: str = "both") -> CleaningModel:
+    """Fit the statistics of the recipe; ``history`` and ``scoring`` should be written tables.
 
     The statistics are independent small jobs (only the income fallback
     waits for the province medians), so they are submitted together from a
-    thread pool and run side by side on the cluster.
-
-    ``on_unseen`` decides what encoding does with a scoring value the history
-    vocabulary lacks: ``"error"`` stops the job, ``"extend"`` gives it one
-    extra code past the vocabulary.
+    thread pool and run side by side on the cluster.  The history's
+    categories are counted once, in combination; modes and vocabularies
+    follow from those counts.
+
+    ``clean`` names the table to be cleaned (``"history"``, ``"scoring"`` or
+    ``"both"``); what the other one alone needs is not fitted.  ``on_unseen``
+    decides what encoding does with a value the vocabulary lacks: ``"error"``
+    stops the job, ``"extend"`` gives it one extra code past the vocabulary.
     """
-    m = CleaningModel(on_unseen=on_unseen)
+    m = CleaningModel(channels=channel_codes, countries=country_codes)
 
     def income():
         m.province_medians = collect_mapping(scoring_province_medians(scoring), "cod_prov", "renta_median")
@@ -310,43 +333,53 @@ def fit_cleaning(history: DataFrame, scoring: DataFrame, channel_codes: DataFram
         med = _first_value(overall_median(df.select(extract_year("fecha_alta").alias("_y")), "_y"))
         return float(round(med)) if med is not None else None
 
-    def vocabulary():
-        m.modes = fit_modes(history)
-        m.vocabulary = vocabulary_mappings(fit_vocabulary(history, filled_categories(m.modes), numeric=NUMERIC_VOCAB))
-
-    tasks = {
-        "income": income,
-        "vocabulary": vocabulary,
-        "history_age": lambda: fit_age_repair(history, parse_number("age")),
-        "scoring_age": lambda: fit_age_repair(scoring, parse_number("age")),
-        "history_customer_type": lambda: _first_value(column_mode(history, parse_number("indrel_1mes"))),
-        "scoring_customer_type": lambda: _first_value(column_mode(scoring, parse_number("indrel_1mes"))),
-        "history_join_year": lambda: year(history),
-        "scoring_join_year": lambda: year(scoring),
-        "channels": lambda: collect_mapping(channel_codes, "canal_entrada", "code"),
-        "countries": lambda: collect_mapping(country_codes, "pais_residencia", "code"),
-    }
+    def categories():
+        counted = written(history.groupBy(*VOCAB_COLUMNS, parse_number("indrel_1mes").alias("customer_type"))
+                          .agg(F.count("*").alias("rows")), "category_counts")
+        m.modes = fit_modes(counted, weight="rows")
+        m.history_customer_type = _first_value(column_mode(counted, "customer_type", weight="rows"))
+        m.vocabulary = written(fit_vocabulary(counted, filled_categories(m.modes), numeric=NUMERIC_VOCAB), "vocabulary")
+        if on_unseen == "extend":
+            sizes = m.vocabulary.groupBy("source_column").count().collect()
+            m.unseen_codes = dict.fromkeys(VOCAB_COLUMNS, 0) | {r["source_column"]: r["count"] for r in sizes}
+
+    tasks = {"categories": categories}
+    if clean != "scoring":
+        tasks |= {
+            "income": income,
+            "history_age": lambda: fit_age_repair(history, parse_number("age")),
+            "history_join_year": lambda: year(history),
+        }
+    if clean != "history":
+        tasks |= {
+            "scoring_age": lambda: fit_age_repair(scoring, parse_number("age")),
+            "scoring_customer_type": lambda: _first_value(column_mode(scoring, parse_number("indrel_1mes"))),
+            "scoring_join_year": lambda: year(scoring),
+        }
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         results = {name: f.result() for name, f in futures.items()}
     for name, value in results.items():
-        if name not in ("income", "vocabulary"):
+        if name not in ("income", "categories"):
             setattr(m, name, value)
     return m
 
 
-def prepared_inputs(spark: SparkSession, data_dir: str, on_unseen: str = "extend") -> tuple[DataFrame, DataFrame, CleaningModel]:
-    """Materialized history and scoring customers with the fitted cleaning model.
+def prepared_inputs(spark: SparkSession, data_dir: str, on_unseen: str = "extend", clean: str = "both",
+                    fit_until: _dt.date | None = None) -> tuple[DataFrame, DataFrame, CleaningModel]:
+    """The written history and scoring customers with the fitted cleaning model.
 
+    History statistics come from months up to ``fit_until`` (default: all).
     Feature pipelines encode scoring values the history never saw with one
     extra code, so one stray category does not stop the whole scoring run;
     :func:`label_encoded_attributes` and :func:`vocabulary_unseen_values`
     expose the strict check.
     """
-    history = materialize(load_history(spark, data_dir))
-    scoring = materialize(load_scoring(spark, data_dir))
-    model = fit_cleaning(history, scoring, read_channel_codes(spark, data_dir), read_country_codes(spark, data_dir),
-                         on_unseen=on_unseen)
+    history = written(load_history(spark, data_dir), "history")
+    scoring = written(load_scoring(spark, data_dir), "scoring")
+    known = history.where(F.col(PERIOD) <= F.lit(fit_until)) if fit_until else history
+    model = fit_cleaning(known, scoring, read_channel_codes(spark, data_dir), read_country_codes(spark, data_dir),
+                         on_unseen=on_unseen, clean=clean)
     return history, scoring, model
 
 
@@ -354,13 +387,13 @@ def prepared_inputs(spark: SparkSession, data_dir: str, on_unseen: str = "extend
 
 def clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history cleaned by the recipe, rows with null product flags dropped."""
-    history, _, model = prepared_inputs(spark, data_dir)
+    history, _, model = prepared_inputs(spark, data_dir, clean="history")
     return model.transform_history(history)
 
 
 def clean_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring customers cleaned by the recipe, with history-fitted vocabularies."""
-    _, scoring, model = prepared_inputs(spark, data_dir)
+    _, scoring, model = prepared_inputs(spark, data_dir, clean="scoring")
     return model.transform_scoring(scoring)
 
 
@@ -501,13 +534,9 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_encoded_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring categorical columns encoded with the history vocabulary; unseen values fail."""
     vocab, modes = _history_vocabulary(spark, data_dir)
-    maps = vocabulary_mappings(vocab)
-    filled = filled_categories(modes)
-    s = load_scoring(spark, data_dir)
-    return s.select(KEY, *[
-        label_encode(filled[c], maps.get(c, {}), f"label encoding {c}", numeric=c in NUMERIC_VOCAB).alias(c)
-        for c in VOCAB_COLUMNS
-    ])
+    texts = category_texts(modes)
+    rows = load_scoring(spark, data_dir).select(KEY, *[texts[c].alias(c) for c in VOCAB_COLUMNS])
+    return encode_categories(rows, written(vocab, "vocabulary"))
 
 
 def vocabulary_unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,16 +556,10 @@ def vocabulary_unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_country_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring entry channel and country encoded with the fixed dictionaries; unknown values fail."""
-    channels = collect_mapping(read_channel_codes(spark, data_dir), "canal_entrada", "code")
-    countries = collect_mapping(read_country_codes(spark, data_dir), "pais_residencia", "code")
-    s = load_scoring(spark, data_dir)
-    return s.select(
-        KEY,
-        dictionary_encode("canal_entrada", channels, "channel dictionary", null_code=CHANNEL_NULL_CODE)
-        .cast("short").alias("canal_code"),
-        dictionary_encode(F.coalesce(F.col("pais_residencia"), F.lit(DEFAULT_COUNTRY)), countries,
-                          "country dictionary").alias("pais_code"),
-    )
+    rows = load_scoring(spark, data_dir).select(KEY, "canal_entrada", F.coalesce(F.col("pais_residencia"), F.lit(DEFAULT_COUNTRY)).alias("pais_residencia"))
+    rows = encode_column(rows, "canal_entrada", channel_lookup(read_channel_codes(spark, data_dir)), "channel dictionary", null_code=CHANNEL_NULL_CODE)
+    rows = encode_column(rows, "pais_residencia", country_lookup(read_country_codes(spark, data_dir)), "country dictionary")
+    return rows.select(KEY, F.col("canal_entrada").cast("short").alias("canal_code"), F.col("pais_residencia").alias("pais_code"))
 
 
 def dictionary_misses(spark: SparkSession, data_dir: str) -> DataFrame:
