@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdwise.functions.text import parse_number
+from holdwise.functions.text import number_text, parse_number
+from holdwise.operators.features import holding_masks
 from holdwise.operators.history import complete_flags, row_fingerprint
 from holdwise.operators.stats import approx_median, exact_median
 from holdwise.plans.common import load_flag_history, load_history, load_scoring
@@ -494,3 +495,71 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str, rsd:
     p = read_panel(spark, data_dir)
     return p.groupBy(PERIOD).agg(F.count("*").alias("rows"),
                                  F.approx_count_distinct(KEY, rsd).cast("double").alias("customers_approx"))
+
+
+# ---------------------------------------------------------------- spells and drift
+
+def product_holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of months in which a customer held a product.
+
+    A month without a complete row counts as not held.  Each product's months
+    are one bitmask per customer, so the runs are found within the row.
+    """
+    masks = holding_masks(load_flag_history(spark, data_dir), HISTORY_START, HISTORY_END)
+    months = len(month_range(HISTORY_START, HISTORY_END))
+    by_product = masks.select(KEY, F.inline(F.array(*[F.struct(F.lit(p).alias("product"), F.col(p).alias("mask")) for p in PRODUCTS]))).where("mask != 0")
+    # A run starts at a set bit after a clear one; the lowest clear bit from there on ends it.
+    starts = by_product.select(KEY, "product", "mask", F.explode(F.expr(
+        f"filter(sequence(0, {months - 1}), i -> getbit(mask, i) = 1 AND (i = 0 OR getbit(mask, greatest(i - 1, 0)) = 0))")).alias("start"))
+    spells = starts.withColumn("rest", F.expr("~shiftright(mask, start)")).withColumn("months", F.expr("CAST(bit_count((rest & -rest) - 1) AS INT)"))
+    first = F.add_months(F.lit(HISTORY_START), F.col("start"))
+    last = F.add_months(F.lit(HISTORY_START), F.col("start") + F.col("months") - 1)
+    return spells.select(KEY, "product", first.alias("first_month"), last.alias("last_month"), "months",
+                         (first == F.lit(HISTORY_START)).alias("from_start"), (last == F.lit(HISTORY_END)).alias("still_held"))
+
+
+PRODUCT_HOLDING_SPELLS_SQL = f"""
+WITH {HISTORY_CTE},
+products(i, product) AS (VALUES {products_values()}),
+held AS (
+  SELECT h.ncodpers, p.product, h.fecha_dato, year(h.fecha_dato) * 12 + month(h.fecha_dato) AS m
+  FROM history h CROSS JOIN products p WHERE {COMPLETE_CONDITION} AND {flag_of(alias='h')} = 1
+),
+runs AS (SELECT *, m - row_number() OVER (PARTITION BY ncodpers, product ORDER BY m) AS run FROM held)
+SELECT ncodpers, product, min(fecha_dato) AS first_month, max(fecha_dato) AS last_month, CAST(count(*) AS INTEGER) AS months,
+  min(fecha_dato) = DATE '{HISTORY_START}' AS from_start, max(fecha_dato) = DATE '{HISTORY_END}' AS still_held
+FROM runs GROUP BY ncodpers, product, run"""
+
+DRIFT_COLUMNS = ["ind_empleado", "pais_residencia", "sexo", "ind_nuevo", "indrel", "tiprel_1mes", "indresi", "indext", "conyuemp",
+                 "canal_entrada", "indfall", "cod_prov", "ind_actividad_cliente", "segmento"]
+NUMERIC_DRIFT_COLUMNS = ["ind_nuevo", "indrel", "cod_prov", "ind_actividad_cliente"]
+
+
+def scoring_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each categorical value occurs among training and among scoring customers, nulls included."""
+    history = load_history(spark, data_dir, [*DRIFT_COLUMNS, *PRODUCTS])
+    training = history.where((F.col(PERIOD) == F.lit(RECENT_ANCHOR)) & complete_flags())
+    groups = (training.select(F.lit(1).alias("training"), F.lit(0).alias("scoring"), *DRIFT_COLUMNS)
+              .unionByName(load_scoring(spark, data_dir).select(F.lit(0).alias("training"), F.lit(1).alias("scoring"), *DRIFT_COLUMNS)))
+    values = groups.select("training", "scoring", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("source_column"), (number_text(c) if c in NUMERIC_DRIFT_COLUMNS else F.col(c)).alias("value")) for c in DRIFT_COLUMNS])))
+    counts = values.groupBy("source_column", "value").agg(F.sum("training").alias("training_customers"), F.sum("scoring").alias("scoring_customers"))
+    column = Window.partitionBy("source_column")
+    return counts.select("*", *[F.try_divide(F.col(f"{g}_customers"), F.sum(f"{g}_customers").over(column)).alias(f"{g}_share") for g in ("training", "scoring")])
+
+
+_DRIFT_VALUES = " UNION ALL ".join(
+    f"SELECT training, scoring, '{c}' AS source_column, "
+    + (f"regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')" if c in NUMERIC_DRIFT_COLUMNS else c) + " AS value FROM customers"
+    for c in DRIFT_COLUMNS)
+
+SCORING_ATTRIBUTE_DRIFT_SQL = f"""
+WITH {HISTORY_CTE}, {SCORING_CTE},
+customers AS (
+  SELECT 1 AS training, 0 AS scoring, {", ".join(DRIFT_COLUMNS)} FROM history WHERE fecha_dato = DATE '{RECENT_ANCHOR}' AND {COMPLETE_CONDITION}
+  UNION ALL SELECT 0, 1, {", ".join(DRIFT_COLUMNS)} FROM scoring_customers
+),
+attribute_values AS ({_DRIFT_VALUES})
+SELECT source_column, value, CAST(sum(training) AS BIGINT) AS training_customers, CAST(sum(scoring) AS BIGINT) AS scoring_customers,
+  sum(training) / (SELECT sum(training) FROM customers) AS training_share, sum(scoring) / (SELECT sum(scoring) FROM customers) AS scoring_share
+FROM attribute_values GROUP BY source_column, value"""
