@@ -6,6 +6,10 @@ key of one Hamming table; vectors that share a table's key are compared by
 the cosine of the original vectors.  Substrings get longer with the number of
 vectors, so that buckets keep their size, and their number follows from the
 share of pairs at the threshold that must meet in a bucket.
+
+Seen from the mean, two vectors stand at a wider angle the closer they are to
+it.  Those within some radius are therefore compared with each other in a
+table of their own, and the radius bounds the angle of all other pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from holdwise.sources.tables import table_path
 
 SAMPLE_VECTORS = 20_000
 BLOCK_ROWS = 1000
+#: Cost of a vector's entry in a table, in comparisons.
+ENTRY = 64
 
 
 def learn_rotations(vectors: np.ndarray, n: int, steps: int = 30, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -41,22 +47,34 @@ def learn_rotations(vectors: np.ndarray, n: int, steps: int = 30, seed: int = 7)
     return mean, np.concatenate(found, axis=1)
 
 
-def table_shape(n: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Bits of a substring and number of tables for ``n`` vectors.
+def table_shape(n: int, threshold: float, recall: float, norms: np.ndarray) -> tuple[int, int, float]:
+    """Bits of a substring, number of tables and radius for ``n`` unit vectors, a sample of which is ``norms`` away from the mean.
 
-    Two vectors at the threshold differ in a bit with probability ``angle / pi``.
+    Two vectors differ in a bit with probability ``angle / pi``, the angle being
+    that at the mean.  If they are ``apart`` from each other and the farther one
+    is more than ``radius`` from the mean, its sine is at most ``apart / radius``.
+    Pairs within the radius are all compared.  Of the radii that leave such a
+    bound, the one with the least work is taken.
     """
     bits = max(4, round(math.log2(max(n, 2))) - 4)
-    meet = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall) / math.log(1 - meet))
+    apart = math.sqrt(2 - 2 * threshold)
+    norms = np.sort(norms)
+    best = n, 0, math.inf
+    for share in np.linspace(0, 1, 101)[:-1]:
+        radius = norms[int(share * len(norms))] * (1 - 1e-9)
+        if radius > apart:
+            meet = (1 - math.asin(apart / radius) / math.pi) ** bits
+            tables = math.ceil(math.log(1 - recall) / math.log(1 - meet))
+            best = min(best, (tables * (ENTRY + n / 2**bits) + share**2 * n, tables, radius))
+    return bits, *best[1:]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _table_keys(mean: np.ndarray, projection: np.ndarray, bits: int, tables: int):
-    """Add the key of each table to the vectors."""
+def _table_keys(mean: np.ndarray, projection: np.ndarray, bits: int, tables: int, radius: float):
+    """Add the key of each table to the vectors; the last table has only those within ``radius`` of the mean."""
     values = 1 << np.arange(bits, dtype=np.int64)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,9 +83,13 @@ def _table_keys(mean: np.ndarray, projection: np.ndarray, bits: int, tables: int
                 continue
             vectors = _matrix(batch["vector"])
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            code = ((vectors - mean) @ projection)[:, : bits * tables] >= 0
-            key = (code.reshape(len(batch), tables, bits) * values).sum(axis=2)
-            keys = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * tables, pa.int32()), pa.array(key.ravel()))
+            centred = vectors - mean
+            code = (centred @ projection)[:, : bits * tables] >= 0
+            key = np.zeros((len(batch), tables + 1), np.int64)
+            key[:, :tables] = (code.reshape(len(batch), tables, bits) * values).sum(axis=2)
+            none = np.zeros(key.shape, bool)
+            none[:, tables] = np.linalg.norm(centred, axis=1) > radius
+            keys = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * (tables + 1), pa.int32()), pa.array(key.ravel(), mask=none.ravel()))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["vector"], keys], ["id", "copies", "vector", "keys"])
 
     return keys
@@ -149,12 +171,12 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     distinct = saved(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
     n = distinct.count()
-    bits, tables = table_shape(n, threshold, recall)
     sample = np.array([r.vector for r in distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("vector").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    mean, projection = learn_rotations(sample, math.ceil(bits * tables / sample.shape[1]))
+    bits, tables, radius = table_shape(n, threshold, recall, np.linalg.norm(sample - sample.mean(axis=0), axis=1))
+    mean, projection = learn_rotations(sample, max(1, math.ceil(bits * tables / sample.shape[1])))
     coded = saved(distinct.select("id", "copies", "vector").mapInArrow(
-        _table_keys(mean, projection, bits, tables), "id long, copies long, vector array<double>, keys array<long>"), "codes")
+        _table_keys(mean, projection, bits, tables, radius), "id long, copies long, vector array<double>, keys array<long>"), "codes")
 
     # Buckets of more than BLOCK_ROWS vectors are compared block by block, each pair of blocks in a cell of its own.
     entries = coded.select("*", F.posexplode("keys").alias("table", "key"))

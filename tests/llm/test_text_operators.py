@@ -128,6 +128,19 @@ def test_vectors_link_by_cosine(spark):
     assert all(found[i] == (0, i) for i in (900, 901, 902, 903, 905))
 
 
+@pytest.mark.parametrize("common", [0.6, 0.8])
+def test_vectors_that_share_a_direction_find_their_links(spark, common):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(math.sqrt(common / 64) + math.sqrt((1 - common) / 64) * rng.normal(size=(1500, 64)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    vectors = np.concatenate([one, 0.9501 * one + math.sqrt(1 - 0.9501**2) * aside])
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    found = vector_dedup.link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert 0.998 * links.sum() <= sum(r.n_links for r in found.collect()) <= links.sum()
+
+
 def test_mix_meets_its_targets_and_agrees_on_reruns(docs, texts):
     mix = mixing.mix_sources(docs, [3, 1, 2], 1.5).toPandas()
     assert len(mix) == len(texts) and mix.copies.between(0, 2).all()
