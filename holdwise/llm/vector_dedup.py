@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -150,24 +151,12 @@ def _link(threshold: float):
     return link
 
 
-def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999,
-                 id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """Per row of ``vectors``: ``id``, ``n_links`` and ``component_id``.
+def _links_of(usable: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Per distinct vector of ``usable (id, vector)``, all of one length: ``vector``, ``links`` and ``component``.
 
-    Rows link when the cosine of their vectors, in double precision, is at
-    least ``threshold``; of pairs just at it, ``recall`` are found, of closer
-    ones more.  Rotations are learned from ``SAMPLE_VECTORS`` vectors at most,
-    chosen by a hash of their id; all are indexed.  Equal vectors are compared
-    once.  Vectors that are null, zero, not of the most common length, or hold
-    null or non-finite numbers link with nothing, nor do rows without an id.
+    Rotations are learned from ``SAMPLE_VECTORS`` vectors at most, chosen by a
+    hash of their id; all are indexed.  Equal vectors are compared once.
     """
-    rows = saved(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")), "vectors")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usable = rows.where(F.col("id").isNotNull() & finite)
-    common = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if common is None:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    usable = usable.where(F.size("vector") == common["length"])
     distinct = saved(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
     n = distinct.count()
@@ -189,9 +178,28 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     place = ["table", "key", "low", "high"]
     found = saved(cells.repartition(*place).sortWithinPartitions(*place).mapInArrow(_link(threshold), "id long, links long, nearest long"), "vector-links")
 
-    linked = (distinct.select("vector", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-              .join(components(found.where("id != nearest").select(F.col("id").alias("a"), F.col("nearest").alias("b"))), "id", "left")
-              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")))
+    return (distinct.select("vector", "id", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+            .join(components(found.where("id != nearest").select(F.col("id").alias("a"), F.col("nearest").alias("b"))), "id", "left")
+            .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")))
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999,
+                 id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """Per row of ``vectors``: ``id``, ``n_links`` and ``component_id``.
+
+    Rows link when the cosine of their vectors, in double precision, is at
+    least ``threshold``; of pairs just at it, ``recall`` are found, of closer
+    ones more.  Only vectors of one length are compared, each length by a search
+    of its own.  Vectors that are null, zero, or hold null or non-finite numbers
+    link with nothing, nor do rows without an id.
+    """
+    rows = saved(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")), "vectors")
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
+    usable = rows.where(F.col("id").isNotNull() & finite)
+    lengths = [r.length for r in usable.select(F.size("vector").alias("length")).distinct().orderBy("length").collect()]
+    if not lengths:
+        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    linked = reduce(DataFrame.union, [_links_of(usable.where(F.size("vector") == n), threshold, recall) for n in lengths])
     own = F.col("id").isNotNull()
     return rows.join(linked, "vector", "left").select(
         "id", F.when(own, F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),

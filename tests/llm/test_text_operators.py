@@ -141,6 +141,12 @@ def test_vectors_that_share_a_direction_find_their_links(spark, common):
     assert 0.998 * links.sum() <= sum(r.n_links for r in found.collect()) <= links.sum()
 
 
+def test_vectors_of_every_length_find_their_copies(spark):
+    vectors = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 1.0, 0.1]), (4, [3.0, 1.0]), (5, [3.0, 1.0]), (6, [1.0, -3.0])]
+    found = vector_dedup.link_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    assert {r["id"]: (r.n_links, r.component_id) for r in found} == {1: (0, 1), 2: (1, 2), 3: (1, 2), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+
+
 def test_mix_meets_its_targets_and_agrees_on_reruns(docs, texts):
     mix = mixing.mix_sources(docs, [3, 1, 2], 1.5).toPandas()
     assert len(mix) == len(texts) and mix.copies.between(0, 2).all()
