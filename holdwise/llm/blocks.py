@@ -48,10 +48,10 @@ def _pack(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield block(use)
 
 
-def packed(docs: DataFrame, most: int = BLOCK_BYTES) -> DataFrame:
+def packed(docs: DataFrame, most: int = BLOCK_BYTES, id_type: str = "long") -> DataFrame:
     """``docs (id, text, use)`` in blocks of one ``use`` and about ``most`` bytes: ``block, use, ids, texts``."""
     with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"):
-        return saved(docs.select("id", "text", "use").mapInArrow(partial(_pack, most), "block long, use string, ids array<long>, texts array<string>"), "blocks")
+        return saved(docs.select("id", "text", "use").mapInArrow(partial(_pack, most), f"block long, use string, ids array<{id_type}>, texts array<string>"), "blocks")
 
 
 def to_bytes(values: np.ndarray) -> bytes:

@@ -113,6 +113,15 @@ def test_near_duplicates_match_brute_force(docs, texts, k, percent):
     assert {r["id"]: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_a_repeated_id_does_not_make_another_text_a_near_copy(spark):
+    # Made-up texts; two different ones share the id 5.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
+    rows = [(1, one), (5, one + " more"), (5, two), (7, two + " more"), (8, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_dedup.drop_near_copies(docs).collect())) == [(1, one), (5, two), (8, three)]
+    assert sorted((r["id"], r.component_id) for r in near_dedup.near_duplicates(docs).collect()) == [(1, 1), (5, 1), (5, 5), (7, 5), (8, 8)]
+
+
 def test_vectors_link_by_cosine(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 16))
