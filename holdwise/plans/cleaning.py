@@ -366,10 +366,12 @@ def fit_cleaning(history: DataFrame, scoring: DataFrame, channel_codes: DataFram
 
 
 def prepared_inputs(spark: SparkSession, data_dir: str, on_unseen: str = "extend", clean: str = "both",
-                    fit_until: _dt.date | None = None) -> tuple[DataFrame, DataFrame, CleaningModel]:
+                    fit_until: _dt.date | None = None, backtest: bool = False) -> tuple[DataFrame, DataFrame, CleaningModel]:
     """The written history and scoring customers with the fitted cleaning model.
 
     History statistics come from months up to ``fit_until`` (default: all).
+    A ``backtest`` takes those of the scoring set from the history of that
+    month, as the scoring set is newer.
     Feature pipelines encode scoring values the history never saw with one
     extra code, so one stray category does not stop the whole scoring run;
     :func:`label_encoded_attributes` and :func:`vocabulary_unseen_values`
@@ -378,7 +380,8 @@ def prepared_inputs(spark: SparkSession, data_dir: str, on_unseen: str = "extend
     history = written(load_history(spark, data_dir), "history")
     scoring = written(load_scoring(spark, data_dir), "scoring")
     known = history.where(F.col(PERIOD) <= F.lit(fit_until)) if fit_until else history
-    model = fit_cleaning(known, scoring, read_channel_codes(spark, data_dir), read_country_codes(spark, data_dir),
+    latest = known.where(F.col(PERIOD) == F.lit(fit_until)) if backtest else scoring
+    model = fit_cleaning(known, latest, read_channel_codes(spark, data_dir), read_country_codes(spark, data_dir),
                          on_unseen=on_unseen, clean=clean)
     return history, scoring, model
 
