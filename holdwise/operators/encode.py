@@ -16,28 +16,6 @@ from pyspark.sql import functions as F
 
 from holdwise.functions.text import number_text
 
-MAX_MAPPING_ENTRIES = 100_000
-
-
-class MappingTooLarge(ValueError):
-    """A lookup table exceeded the size allowed for the driver."""
-
-
-def collect_mapping(df: DataFrame, key: str, value: str, max_entries: int = MAX_MAPPING_ENTRIES) -> dict:
-    """Collect a small ``key -> value`` table, refusing more than ``max_entries`` rows.
-
-    Null keys are skipped; a repeated key fails, since its code would be ambiguous.
-    """
-    rows = df.select(key, value).where(F.col(key).isNotNull()).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise MappingTooLarge(f"{key}: more than {max_entries} entries")
-    out: dict = {}
-    for k, v in rows:
-        if k in out and out[k] != v:
-            raise ValueError(f"{key}: value {k!r} has two codes")
-        out[k] = v
-    return out
-
 
 def encode_column(df: DataFrame, column: str, codes: DataFrame, what: str, null_code: int | None = None,
                   unseen_code: int | None = None) -> DataFrame:

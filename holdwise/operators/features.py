@@ -163,32 +163,3 @@ def explode_products(masks: DataFrame, keep: Sequence[str], products: Sequence[s
 def mask_array(products: Sequence[str] = PRODUCTS) -> Column:
     """``array(struct(product, mask))`` over the products, for row-local higher-order functions."""
     return F.array(*[F.struct(F.lit(p).alias("product"), F.col(p).alias("mask")) for p in products])
-
-
-def long_by_product(df: DataFrame, keep: Sequence[str], per_product: dict[str, dict[str, Column]]) -> DataFrame:
-    """Unpivot per-product expressions to one row per (``keep``..., product).
-
-    ``per_product`` maps each product name to ``{output column: expression}``;
-    all products must give the same output columns.
-    """
-    names = list(next(iter(per_product.values())).keys())
-    structs = [
-        F.struct(F.lit(p).alias("product"), *[exprs[n].alias(n) for n in names])
-        for p, exprs in per_product.items()
-    ]
-    return df.select(*[F.col(k) for k in keep], F.inline(F.array(*structs)))
-
-
-def merge_add(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Add ``right``'s counters to ``left``'s; a key missing on the right gives null."""
-    r = right.select(F.col(key), *[F.col(c).alias(f"_r_{c}") for c in cols])
-    j = left.join(r, key, "left")
-    return j.select(*[(F.col(c) + F.col(f"_r_{c}")).alias(c) if c in cols else F.col(c) for c in left.columns])
-
-
-def merge_replace(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Replace ``left``'s counters with ``right``'s; a key missing on the right gives null."""
-    r = right.select(F.col(key), *[F.col(c) for c in cols])
-    j = left.drop(*[c for c in cols if c in left.columns]).join(r, key, "left")
-    order = [c for c in left.columns if c not in cols] + list(cols)
-    return j.select(*order)

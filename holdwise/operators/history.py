@@ -105,11 +105,6 @@ def complete_flags(products: Sequence[str] = PRODUCTS) -> Column:
     return cond
 
 
-def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with a null in any of ``cols`` (default: every column)."""
-    return df.na.drop("any", subset=list(cols) if cols else None)
-
-
 def as_of(df: DataFrame, cutoff, order: str = LOADED_AT) -> DataFrame:
     """Rows loaded at or before ``cutoff``: the input as an earlier job saw it."""
     return df.where(F.col(order) <= F.lit(str(cutoff)).cast("timestamp_ntz"))

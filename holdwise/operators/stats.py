@@ -112,58 +112,12 @@ def column_mode(df: DataFrame, value: Column | str, out: str = "mode", weight: s
     return best.select(F.col("_m._v").alias(out))
 
 
-def column_stats(df: DataFrame, value: Column | str, bands: dict[str, tuple[float, float]] | None = None) -> DataFrame:
-    """One row: exact median, mean, min, max and the mean within each inclusive band."""
-    v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    base = df.select(v.alias("_v"))
-    aggs = [F.avg("_v").alias("mean"), F.min("_v").alias("min"), F.max("_v").alias("max")]
-    for name, (lo, hi) in (bands or {}).items():
-        aggs.append(F.avg(F.when(F.col("_v").between(lo, hi), F.col("_v"))).alias(name))
-    simple = base.agg(*aggs)
-    med = overall_median(base, "_v").collect()
-    return simple.select(F.lit(med[0][0] if med else None).cast("double").alias("median"), *simple.columns)
-
-
-def approx_median(df: DataFrame, group_cols: Sequence[str], value: Column | str, rank_error: float = 0.01,
+def approx_median(df: DataFrame, group_cols: Sequence[str], value: Column | str, rank_error: float = 0.001,
                   out: str = "median_approx", count_col: str = "n") -> DataFrame:
-    """A data value near the middle rank of each group, from a bounded-size sketch.
-
-    Repeated values make the plain sketch median unreliable in rank terms: a
-    value repeated many times covers a wide band of ranks.  So the sketch
-    proposes candidates at several quantiles around 0.5, one more pass
-    counts exactly how many values lie at or below each candidate and at or
-    below the largest value under it, and the candidate whose count is
-    closest to ``n / 2`` wins.  Memory per group is bounded by the sketch and
-    a fixed number of counters, never by the group's size.
+    """One of each group's values whose ranks reach the middle one, within ``rank_error`` of the group's size.
+
+    One pass with a sketch of bounded size per group.  A value that repeats
+    stands for all the ranks it spans.
     """
-    g = list(group_cols)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    base = df.select(*g, v.alias("_v"))
-    qs = [0.5 + rank_error * (i - 4) / 4 for i in range(9)]
-    accuracy = int(round(100.0 / rank_error))
-    sketch = base.groupBy(*g).agg(F.count("_v").alias(count_col),
-                                  F.percentile_approx("_v", qs, accuracy).alias("_q"))
-    if g:
-        j = base.join(sketch, g, "inner")
-    else:
-        n, q = sketch.collect()[0]
-        j = base.select("_v", F.lit(n).alias(count_col),
-                        F.array(*[F.lit(x).cast("double") for x in (q or [None] * len(qs))]).alias("_q"))
-    aggs = [F.first(count_col).alias(count_col)]
-    for i in range(len(qs)):
-        c = F.col("_q")[i]
-        aggs += [
-            F.count(F.when(F.col("_v") <= c, 1)).alias(f"_le{i}"),
-            F.max(F.when(F.col("_v") < c, F.col("_v"))).alias(f"_p{i}"),
-            F.count(F.when(F.col("_v") < c, 1)).alias(f"_lt{i}"),
-            F.first(c).alias(f"_c{i}"),
-        ]
-    counted = j.groupBy(*g).agg(*aggs)
-    half = F.col(count_col) / 2.0
-    cands = []
-    for i in range(len(qs)):
-        cands.append(F.struct(F.abs(F.col(f"_le{i}") - half).alias("d"), F.col(f"_c{i}").alias("v")))
-        cands.append(F.struct(F.abs(F.col(f"_lt{i}") - half).alias("d"), F.col(f"_p{i}").alias("v")))
-    valid = F.filter(F.array(*cands), lambda x: x["v"].isNotNull())
-    best = F.array_min(valid)["v"]
-    return counted.select(*g, F.col(count_col), F.when(F.col(count_col) > 0, best).alias(out))
+    return df.groupBy(*group_cols).agg(F.count(v).alias(count_col), F.percentile_approx(v, 0.5, round(1 / rank_error)).alias(out))

@@ -49,12 +49,8 @@ from holdwise.functions.text import (
     parse_nonnegative,
     parse_number,
 )
-from holdwise.operators.encode import (
-    collect_mapping,
-    encode_column,
-    fit_vocabulary,
-)
-from holdwise.operators.history import complete_flags
+from holdwise.operators.encode import encode_column, fit_vocabulary
+from holdwise.operators.history import complete_flags, distinct_rows_by_key, latest_versions
 from holdwise.operators.stats import column_mode, exact_median, overall_median
 from holdwise.plans.common import load_history, load_scoring
 from holdwise.plans.sql_common import HISTORY_CTE, SCORING_CTE, number_sql
@@ -172,7 +168,7 @@ def fit_age_repair(df: DataFrame, age: Column) -> AgeRepair:
 class CleaningModel:
     """Statistics fitted on the history and the scoring set, applied to each table in one pass."""
 
-    province_medians: dict = field(default_factory=dict)
+    province_medians: DataFrame | None = None
     income_fallback: float | None = None
     history_age: AgeRepair | None = None
     scoring_age: AgeRepair | None = None
@@ -187,12 +183,10 @@ class CleaningModel:
     countries: DataFrame | None = None
 
     # ------------------------------------------------------------ pieces
-    def income_step1(self, renta: Column, cod_prov: Column) -> Column:
-        donor = province_donor(self.province_medians)
-        return F.coalesce(parse_number(renta), F.when(cod_prov.isNotNull(), F.try_element_at(donor, cod_prov)))
-
-    def history_income(self, renta: Column, cod_prov: Column) -> Column:
-        return F.coalesce(self.income_step1(renta, cod_prov), F.lit(self.income_fallback).cast("double"))
+    def fill_income(self, history: DataFrame) -> DataFrame:
+        """``history`` with column ``income``: its own, its province's median or the median of all, as far as known."""
+        rows = province_income(history, self.province_medians)
+        return rows.withColumn("income", F.coalesce("income", F.lit(self.income_fallback).cast("double")))
 
     def _common(self, which: str) -> dict[str, Column]:
         age = self.history_age if which == "history" else self.scoring_age
@@ -229,10 +223,10 @@ class CleaningModel:
     def transform_history(self, history: DataFrame, products=PRODUCTS) -> DataFrame:
         """Cleaned history rows; rows with a null product flag are dropped."""
         exprs = self._common("history")
-        exprs["renta"] = scale_fixed(self.history_income(F.col("renta"), F.col("cod_prov")), *INCOME_RANGE)
+        exprs["renta"] = scale_fixed("income", *INCOME_RANGE)
         cols = [F.col(PERIOD), F.col(KEY)] + [exprs[c].alias(c) for c in CLEAN_ATTRIBUTES]
         cols += [F.col(p).cast("int").alias(p) for p in products]
-        return self._encoded(history.where(complete_flags(products)).select(*cols))
+        return self._encoded(self.fill_income(history.where(complete_flags(products))).select(*cols))
 
     def transform_scoring(self, scoring: DataFrame) -> DataFrame:
         """Cleaned scoring customers; income is scaled but not filled."""
@@ -241,15 +235,11 @@ class CleaningModel:
         return self._encoded(scoring.select(F.col(KEY), *[exprs[c].alias(c) for c in CLEAN_ATTRIBUTES]))
 
 
-def province_donor(medians: dict) -> Column:
-    """Map literal ``province -> median income`` (provinces without a median are left out)."""
-    items = [(float(k), float(v)) for k, v in medians.items() if v is not None]
-    if not items:
-        return F.create_map().cast("map<double,double>")
-    args = []
-    for k, v in items:
-        args += [F.lit(k), F.lit(v)]
-    return F.create_map(*args)
+def province_income(rows: DataFrame, medians: DataFrame) -> DataFrame:
+    """``rows`` with column ``income``: the number in ``renta``, or else the province's median; null if there is neither."""
+    donors = medians.select(F.col("cod_prov").alias("_province"), F.col("renta_median").alias("_median"))
+    return (rows.join(donors, F.col("cod_prov") == F.col("_province"), "left")
+            .withColumn("income", F.coalesce(parse_number("renta"), "_median")).drop("_province", "_median"))
 
 
 def filled_categories(modes: dict) -> dict[str, Column]:
@@ -325,9 +315,8 @@ def fit_cleaning(history: DataFrame, scoring: DataFrame, channel_codes: DataFram
     m = CleaningModel(channels=channel_codes, countries=country_codes)
 
     def income():
-        m.province_medians = collect_mapping(scoring_province_medians(scoring), "cod_prov", "renta_median")
-        step1 = history.select(m.income_step1(F.col("renta"), F.col("cod_prov")).alias("_r"))
-        m.income_fallback = _first_value(overall_median(step1, "_r"))
+        m.province_medians = written(scoring_province_medians(scoring), "province_medians")
+        m.income_fallback = _first_value(overall_median(province_income(history, m.province_medians), "income"))
 
     def year(df: DataFrame):
         med = _first_value(overall_median(df.select(extract_year("fecha_alta").alias("_y")), "_y"))
@@ -365,23 +354,26 @@ def fit_cleaning(history: DataFrame, scoring: DataFrame, channel_codes: DataFram
     return m
 
 
-def prepared_inputs(spark: SparkSession, data_dir: str, on_unseen: str = "extend", clean: str = "both",
-                    fit_until: _dt.date | None = None, backtest: bool = False) -> tuple[DataFrame, DataFrame, CleaningModel]:
+def prepared_inputs(spark: SparkSession, data_dir: str, on_unseen: str = "extend", clean: str = "both", fit_until: _dt.date | None = None,
+                    donors: str = "scoring", panel: DataFrame | None = None,
+                    scoring: DataFrame | None = None) -> tuple[DataFrame, DataFrame, CleaningModel]:
     """The written history and scoring customers with the fitted cleaning model.
 
+    ``panel`` and ``scoring`` stand in for the tables of ``data_dir``.
     History statistics come from months up to ``fit_until`` (default: all).
-    A ``backtest`` takes those of the scoring set from the history of that
-    month, as the scoring set is newer.
+    ``donors`` names the rows from which the scoring set's statistics come:
+    ``"scoring"``, ``"month"`` (the history of month ``fit_until``, for a
+    backtest) or ``"history"`` (all of it).
     Feature pipelines encode scoring values the history never saw with one
     extra code, so one stray category does not stop the whole scoring run;
     :func:`label_encoded_attributes` and :func:`vocabulary_unseen_values`
     expose the strict check.
     """
-    history = written(load_history(spark, data_dir), "history")
-    scoring = written(load_scoring(spark, data_dir), "scoring")
+    history = written(latest_versions(read_panel(spark, data_dir) if panel is None else panel), "history")
+    scoring = written(distinct_rows_by_key(read_scoring(spark, data_dir) if scoring is None else scoring), "scoring")
     known = history.where(F.col(PERIOD) <= F.lit(fit_until)) if fit_until else history
-    latest = known.where(F.col(PERIOD) == F.lit(fit_until)) if backtest else scoring
-    model = fit_cleaning(known, latest, read_channel_codes(spark, data_dir), read_country_codes(spark, data_dir),
+    statistics = {"scoring": lambda: scoring, "month": lambda: known.where(F.col(PERIOD) == F.lit(fit_until)), "history": lambda: known}[donors]()
+    model = fit_cleaning(known, statistics, read_channel_codes(spark, data_dir), read_country_codes(spark, data_dir),
                          on_unseen=on_unseen, clean=clean)
     return history, scoring, model
 
@@ -482,12 +474,9 @@ def attribute_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """History incomes filled from scoring province medians, then the overall median; scaled."""
     h = materialize(load_history(spark, data_dir, ["renta", "cod_prov"]))
-    medians = collect_mapping(scoring_province_medians(load_scoring(spark, data_dir)), "cod_prov", "renta_median")
-    m = CleaningModel(province_medians=medians)
-    r = overall_median(h.select(m.income_step1(F.col("renta"), F.col("cod_prov")).alias("_r")), "_r").collect()
-    m.income_fallback = r[0][0] if r else None
-    filled = m.history_income(F.col("renta"), F.col("cod_prov"))
-    return h.select(PERIOD, KEY, filled.alias("renta_filled"), scale_fixed(filled, *INCOME_RANGE).alias("renta_scaled"))
+    m = CleaningModel(province_medians=written(scoring_province_medians(load_scoring(spark, data_dir)), "province_medians"))
+    m.income_fallback = _first_value(overall_median(province_income(h, m.province_medians), "income"))
+    return m.fill_income(h).select(PERIOD, KEY, F.col("income").alias("renta_filled"), scale_fixed("income", *INCOME_RANGE).alias("renta_scaled"))
 
 
 def join_year_imputed(spark: SparkSession, data_dir: str) -> DataFrame:

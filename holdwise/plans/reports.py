@@ -39,7 +39,7 @@ from holdwise.schema import (
     month_index,
     month_range,
 )
-from holdwise.sources.tables import materialize, read_panel, read_scoring
+from holdwise.sources.tables import read_panel, read_scoring
 
 LATEST_MONTH = HISTORY_END
 
@@ -405,12 +405,10 @@ FROM history WHERE cod_prov IS NOT NULL GROUP BY fecha_dato, cod_prov
 """
 
 
-def approx_province_income_median(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
-    """Per history province: exact count of numeric incomes and a sketch-based median within the rank error."""
+def approx_province_income_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per history province: exact count of numeric incomes and a sketch-based median, off by 0.1 % of the ranks at most."""
     h = load_history(spark, data_dir, ["cod_prov", "renta"]).where(F.col("cod_prov").isNotNull())
-    h = materialize(h.select("cod_prov", parse_number("renta").alias("_r")))
-    med = approx_median(h, ["cod_prov"], "_r", rank_error=rank_error, out="renta_median_approx", count_col="income_rows")
-    return med.select("cod_prov", "income_rows", "renta_median_approx")
+    return approx_median(h, ["cod_prov"], parse_number("renta"), out="renta_median_approx", count_col="income_rows")
 
 
 # ---------------------------------------------------------------- raw panel audits

@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from holdwise.schema import (
     CHANNEL_CODES_SCHEMA,
@@ -58,33 +59,45 @@ def stream_panel(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return reader.parquet(table_path(data_dir, "panel*"))
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a headed CSV file.  With no schema every column stays text.
+#: How text is written and read back unchanged: padded (' 35'), quoted, with line breaks, times to the microsecond.
+CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
-    ``NA`` is kept as text (the cleaning functions know it); only empty
-    fields are null.
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, missing: str = "NA", line_breaks: bool = True) -> DataFrame:
+    """Headed CSV files at ``path`` (a file, a folder or a pattern), typed by ``schema``.
+
+    An empty field or one that reads ``missing`` is null; all other text stays
+    as it is.  Reading fails at a header or record with other columns and at a
+    value that does not fit its type.  Types are checked in the columns that a
+    job reads: :func:`import_csv` checks all.  Files whose texts have no
+    ``line_breaks`` can be split over several tasks.
     """
-    reader = (spark.read.option("header", True).option("nullValue", "")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    reader = spark.read.options(**CSV_FORMAT).options(
+        mode="FAILFAST", enforceSchema=False, columnPruning=False, enableDateTimeParsingFallback=False,
+        nullValue=missing, emptyValue=missing, multiLine=line_breaks)
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+    return reader.schema(nullable).csv(path)
 
 
-def _csv_writer(df: DataFrame):
-    # Padded text (' 35', '     NA') carries meaning; the CSV writer trims it unless told not to.
-    return (df.write.mode("overwrite").option("header", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+def import_csv(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
+    """A CSV delivery as a typed table, every value of which has been checked."""
+    return written(csv_scan(spark, path, schema), name)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a feature table as headed CSV with no index column, keeping text as it is."""
-    _csv_writer(df).csv(path)
+    """Write a table as headed CSV with no index column; nulls are empty fields."""
+    df.write.options(**CSV_FORMAT).csv(path)
 
 
 def result_sink(df: DataFrame, path: str, order_col: str = "ncodpers") -> None:
     """Write the ``ncodpers,changed`` result with a header, ordered by ``order_col``."""
-    _csv_writer(df.orderBy(order_col).select("ncodpers", "changed")).csv(path)
+    csv_sink(df.orderBy(order_col).select("ncodpers", "changed"), path)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:

@@ -37,8 +37,5 @@ def test_province_median_rank_error(spark, small_dir):
             assert r.renta_median_approx is None
             continue
         assert r.renta_median_approx in vals
-        n = len(vals)
-        at_most = sum(1 for v in vals if v <= r.renta_median_approx)
-        # Repeated incomes can leave no value within 1% of the middle rank; then the closest one is required.
-        best = min(abs(sum(1 for v in vals if v <= c) - n / 2) for c in set(vals))
-        assert abs(at_most - n / 2) <= max(0.01 * n, best)
+        assert sum(v < r.renta_median_approx for v in vals) <= 0.51 * len(vals)
+        assert sum(v <= r.renta_median_approx for v in vals) >= 0.49 * len(vals)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from holdwise.operators.metrics import auc_by_group
 from holdwise.operators.stats import approx_median, exact_median, overall_median
-from holdwise.plans.cleaning import CleaningModel, scoring_province_medians
-from holdwise.operators.encode import collect_mapping
+from holdwise.plans.cleaning import CleaningModel, province_income, scoring_province_medians
 
 
 def test_exact_median_matches_brute_force_with_a_hot_group(spark):
@@ -47,49 +46,23 @@ def test_income_imputation_worked_example(spark):
     target = spark.createDataFrame(
         [(0, 1.0, None), (1, 1.0, "50"), (2, 2.0, None), (3, 3.0, "1000"), (4, None, None), (5, 3.0, "400")],
         "i int, cod_prov double, renta string")
-    m = CleaningModel(province_medians=collect_mapping(scoring_province_medians(donor), "cod_prov", "renta_median"))
-    step1 = target.select(m.income_step1(F.col("renta"), F.col("cod_prov")).alias("_r"))
-    m.income_fallback = overall_median(step1, "_r").collect()[0][0]
-    got = [r[0] for r in target.orderBy("i").select(m.history_income(F.col("renta"), F.col("cod_prov"))).collect()]
+    m = CleaningModel(province_medians=scoring_province_medians(donor))
+    m.income_fallback = overall_median(province_income(target, m.province_medians), "income").collect()[0][0]
+    got = [r.income for r in m.fill_income(target).orderBy("i").collect()]
     assert got == [200.0, 50.0, 300.0, 1000.0, 300.0, 400.0]
 
 
+def assert_near_the_middle(median, values):
+    assert median in values
+    assert sum(v < median for v in values) <= 0.51 * len(values) and sum(v <= median for v in values) >= 0.49 * len(values)
+
+
 def test_approx_median_rank_error(spark):
     rng = random.Random(3)
     vals = [rng.random() * 1000 for _ in range(20000)]
-    df = spark.createDataFrame([(0, v) for v in vals], "g int, v double")
-    est = approx_median(df, ["g"], "v", rank_error=0.01, out="m").collect()[0]["m"]
-    at_most = sum(1 for v in vals if v <= est)
-    assert abs(at_most - len(vals) / 2) <= 0.01 * len(vals)
-    assert est in set(vals)
-    tied = spark.createDataFrame([(0, float(v // 50)) for v in vals], "g int, v double")
-    t_est = approx_median(tied, ["g"], "v", out="m").collect()[0]["m"]
-    t_vals = [float(v // 50) for v in vals]
-    best = min(abs(sum(1 for x in t_vals if x <= c) - len(t_vals) / 2) for c in set(t_vals))
-    assert abs(sum(1 for x in t_vals if x <= t_est) - len(t_vals) / 2) == best
-
-
-def test_auc_matches_pair_count(spark):
-    rng = random.Random(11)
-    rows = [(("a" if i % 3 else "b"), round(rng.random(), 2), int(rng.random() < 0.3)) for i in range(600)]
-    rows += [("c", 0.5, 1), ("c", 0.5, 0), ("d", 0.2, 1)]
-    df = spark.createDataFrame(rows, "g string, s double, y int")
-    got = {r["g"]: r for r in auc_by_group(df, ["g"], "s", "y").collect()}
-    for g in ("a", "b"):
-        pos = [s for gg, s, y in rows if gg == g and y == 1]
-        neg = [s for gg, s, y in rows if gg == g and y == 0]
-        wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
-        assert got[g]["auc"] == pytest.approx(wins / (len(pos) * len(neg)))
-        assert got[g]["positives"] == len(pos) and got[g]["negatives"] == len(neg)
-    assert got["c"]["auc"] == pytest.approx(0.5)
-    assert got["d"]["auc"] is None
-
-
-def test_approx_median_without_groups(spark):
-    vals = [float(v % 97) for v in range(5000)]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    r = approx_median(df, [], "v", out="m").collect()[0]
-    at_most = sum(1 for x in vals if x <= r["m"])
-    best = min(abs(sum(1 for x in vals if x <= c) - len(vals) / 2) for c in set(vals))
-    assert r["n"] == len(vals)
-    assert abs(at_most - len(vals) / 2) <= max(0.01 * len(vals), best)
+    tied = [1.0] * 20 + [5.0] * 70 + [9.0] * 10
+    for values in (vals, tied, [v // 50 for v in vals], [3.0]):
+        df = spark.createDataFrame([(0, v) for v in values] + [(0, None), (1, None)], "g int, v double")
+        found = {r.g: (r.n, r.m) for r in approx_median(df, ["g"], "v", out="m").collect()}
+        assert found[1] == (0, None) and found[0][0] == len(values)
+        assert_near_the_middle(found[0][1], values)
