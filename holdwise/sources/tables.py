@@ -59,6 +59,14 @@ def stream_panel(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return reader.parquet(table_path(data_dir, "panel*"))
 
 
+def stream_scoring(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Scoring customers as a stream of arriving files, named like the scoring table."""
+    reader = spark.readStream.schema(SCORING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(data_dir, "scoring*"))
+
+
 #: How text is written and read back unchanged: padded (' 35'), quoted, with line breaks, times to the microsecond.
 CSV_FORMAT = {
     "header": True,
