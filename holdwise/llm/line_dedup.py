@@ -12,6 +12,7 @@ one question a part.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from holdwise.llm.store import documents, saved
 from holdwise.llm.utf8 import BASE, LOWER, SPACE, Stretches, mixed, parts, utf8
 
 CHECK_BASE = 0xD6E8FEB86659FD93
+#: Lines of so many bytes get a standard digest: sums modulo 2**64 are equal for some pairs of regular texts of 1,024 bytes and more.
+DIGEST_BYTES = 512
 SHARD_LINES = 10_000
 INDEX = "shard long, sizes array<long>, bits binary, fingerprints binary, counts binary, keepers binary"
 
@@ -50,6 +53,8 @@ def _line_keys(least: int):
                 first, last, row, number = first[long], last[long], row[long], number[long]
                 low = LOWER[data]
                 key, check = Stretches(low).hash(first, last), Stretches(low, CHECK_BASE).hash(first, last)
+                for i in np.flatnonzero(last - first >= DIGEST_BYTES):
+                    key[i], check[i] = np.frombuffer(hashlib.blake2b(low[first[i] : last[i]], digest_size=16).digest(), np.uint64)
                 fresh = np.zeros(len(key), bool)
                 fresh[np.unique(np.stack([row.astype(np.uint64), key]), axis=1, return_index=True)[1]] = True
                 yield pa.RecordBatch.from_arrays(
