@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm.components import components
@@ -183,6 +183,13 @@ def _links_of(usable: DataFrame, threshold: float, recall: float) -> DataFrame:
             .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")))
 
 
+def _in_range(vector: Column) -> Column:
+    """``vector``, multiplied by a power of two if its numbers are so small or large that their squares are not doubles."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    power = F.greatest(F.least(-F.floor(F.log2(largest)), F.lit(1023)), F.lit(-1023))
+    return F.when(largest.between(1e-100, 1e100), vector).otherwise(F.transform(vector, lambda x: x * F.pow(F.lit(2.0), power)))
+
+
 def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999,
                  id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Per row of ``vectors``: ``id``, ``n_links`` and ``component_id``.
@@ -193,7 +200,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     of its own.  Vectors that are null, zero, or hold null or non-finite numbers
     link with nothing, nor do rows without an id.
     """
-    rows = saved(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")), "vectors")
+    rows = saved(vectors.select(F.col(id_col).alias("id"), _in_range(F.col(vector_col).cast("array<double>")).alias("vector")), "vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = rows.where(F.col("id").isNotNull() & finite)
     lengths = [r.length for r in usable.select(F.size("vector").alias("length")).distinct().orderBy("length").collect()]
