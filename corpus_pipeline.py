@@ -34,10 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources, weighing 3, 1 and 2 in turn, make up one and a half times all words."""
-    copies = (mixing.mix_sources(docs, [3, 1, 2], 1.5).groupBy(F.col("id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("mixed_copies"))
-              .where("mixed_copies > 0"))
-    repeated = docs.join(copies, docs.doc_id.eqNullSafe(copies.mixed_id)).withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies")))
-    return repeated.select(docs.columns)
+    copies = mixing.mix_sources(docs, [3, 1, 2], 1.5).groupBy("id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    # Packed, so that no column of the documents can clash with those of the mix.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    repeated = whole.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
