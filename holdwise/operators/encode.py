@@ -3,7 +3,8 @@
 A fitted vocabulary numbers the sorted distinct values of a column from 0,
 sorting each column in its own type (numbers numerically, so -1 < 2 < 10).
 Vocabularies and dictionaries are tables of any size, joined to the rows they
-encode; Spark broadcasts the small ones.  A value without a code fails the job
+encode; Spark broadcasts the small ones.  Values are numbered range by range, so
+no task holds a whole vocabulary.  A value without a code fails the job
 with ``raise_error`` instead of becoming null.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.functions.text import number_text
+from holdwise.sources.tables import materialize
 
 
 def encode_column(df: DataFrame, column: str, codes: DataFrame, what: str, null_code: int | None = None,
@@ -52,5 +54,21 @@ def fit_vocabulary(df: DataFrame, columns: Mapping[str, Column], numeric: Sequen
     allv = parts[0]
     for p in parts[1:]:
         allv = allv.unionByName(p)
-    w = Window.partitionBy("source_column").orderBy(F.col("_num").asc_nulls_last(), F.col("_txt").asc_nulls_last())
-    return allv.select("source_column", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    return _numbered(allv).select("source_column", "value", "code")
+
+
+def _numbered(values: DataFrame) -> DataFrame:
+    """Add ``code``, each value's place from 0 within its ``source_column``.
+
+    The values are sorted into ranges, one for each task.  A value's place is its
+    place within the range plus the sizes of the column's earlier ranges.  Ranges
+    are stored before they are counted: computed twice, they might differ.
+    """
+    order = [F.col("_num").asc_nulls_last(), F.col("_txt").asc_nulls_last()]
+    ranges = materialize(values.repartitionByRange("source_column", *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("source_column").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy("source_column", "_range").agg(F.count("*").alias("_size"))
+              .select("source_column", "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("source_column", "_range").orderBy(*order)) - 1
+    return (ranges.withColumn("_place", place).join(starts, ["source_column", "_range"])
+            .withColumn("code", (F.col("_start") + F.col("_place")).cast("int")))
