@@ -5,7 +5,10 @@ to any boundary are fixed, so each boundary keeps one back-pointer: the piece
 that ends there.  A piece can follow another only if merging would leave just
 that boundary between them.  Only boundaries within the longest piece's reach
 can still be continued; once all their paths run through one boundary, the ids
-before it are final and leave the window.
+before it are final and leave the window.  That is always so between two
+characters that no piece holds side by side, so most windows are single words.
+Their back-pointers depend on the word's beginning alone and are kept for other
+words that begin the same way.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +28,8 @@ from holdwise.llm.store import documents
 SPACE = "▁"
 #: A piece never goes on with a space after another character, so texts fall apart there.
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Ids of chunks and pairs of pieces that were met before are kept, up to this many; only speed depends on it.
-REMEMBERED = 600_000
+#: Ids of chunks, beginnings of words and pairs of pieces that were met before are kept, up to this many each; only speed depends on it.
+REMEMBERED = 400_000
 
 
 class PieceCoder:
@@ -42,6 +46,7 @@ class PieceCoder:
         self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.endings = {piece[i:] for piece in self.ids for i in range(len(piece))}
+        self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.bytes = {int(library.id_to_piece(i)[1:-1], 16): i for i in ids if library.is_byte(i)}
         self.content = [b""] * len(ids)
         for piece, i in self.ids.items():
@@ -51,6 +56,7 @@ class PieceCoder:
         self.content[library.unk_id()] = " ⁇ ".encode()
         self.unknown = library.unk_id()
         self.chunks: dict[str, bytes] = {}
+        self.last_pieces: dict[str, str] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.grown: dict[str, tuple] = {}
 
@@ -151,12 +157,48 @@ class PieceCoder:
             to -= ends[to]
         return found[::-1]
 
+    def words(self, chunk: str) -> list[str]:
+        """``chunk`` cut between characters that no piece holds side by side."""
+        cuts = [at for at, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.neighbours]
+        return [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])] if cuts else [chunk]
+
+    def last_piece(self, beginning: str) -> str:
+        """The back-pointer at the end of a word's beginning: the piece that ends there."""
+        known = self.last_pieces.get(beginning)
+        if known is None:
+            candidates = [beginning[-1]]
+            for start in range(len(beginning) - 2, -1, -1):
+                piece = beginning[start:]
+                if piece in self.scores:
+                    candidates.append(piece)
+                elif piece not in self.endings:
+                    break
+            for known in reversed(candidates):
+                before = beginning[: -len(known)]
+                if self.can_follow(before and self.last_piece(before), known):
+                    break
+            if len(self.last_pieces) >= REMEMBERED:
+                self.last_pieces.clear()
+            self.last_pieces[beginning] = known
+        return known
+
+    def word_pieces(self, word: str) -> list[str]:
+        """The pieces of a word; one that outgrows the window is read as a stream."""
+        if len(word) > 4 * self.longest:
+            return list(self.segments(word))
+        found = []
+        while word:
+            found.append(self.last_piece(word))
+            word = word[: -len(found[-1])]
+        return found[::-1]
+
     def encode(self, text: str) -> array:
         ids = array("i")
         for chunk in CHUNK.findall(self.normalize(text)):
             known = self.chunks.get(chunk)
             if known is None:
-                known = array("i", [i for piece in self.segments(chunk) for i in self._piece_ids(piece)]).tobytes()
+                pieces = (piece for word in self.words(chunk) for piece in self.word_pieces(word))
+                known = array("i", [i for piece in pieces for i in self._piece_ids(piece)]).tobytes()
                 if len(self.chunks) >= REMEMBERED:
                     self.chunks.clear()
                 if len(chunk) <= 4 * self.longest:
