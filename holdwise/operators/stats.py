@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdwise.schema import month_index
 from holdwise.sources.tables import materialize
 
 STEPS_PER_OCTAVE = 64
@@ -121,3 +122,25 @@ def approx_median(df: DataFrame, group_cols: Sequence[str], value: Column | str,
     """
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     return df.groupBy(*group_cols).agg(F.count(v).alias(count_col), F.percentile_approx(v, 0.5, round(1 / rank_error)).alias(out))
+
+
+def rolling_median(df: DataFrame, period: str, group_cols: Sequence[str], value: Column | str, months: int, size: int = 1000,
+                   out: str = "median_approx", count_col: str = "n") -> DataFrame:
+    """Per month and group: an approximate median over that month and the ``months`` - 1 calendar months before it.
+
+    ``df`` is read once, into one quantile sketch per month and group; the
+    sketches, not the rows, are then merged for each month that they serve.  A
+    group has a row for each month in which it has rows.  ``size`` bounds a
+    sketch: with 1000, ranks are off by about 0.3 % of the numbers, and by 1 %
+    hardly ever.  The sketches choose at random what they keep, so reruns may
+    differ within that error.  Null where there are no numbers.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    monthly = df.groupBy(period, *group_cols).agg(F.count(v).alias("_n"), F.kll_sketch_agg_double(v, size).alias("_sketch"))
+    served = monthly.select("*", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_later"))
+    merged = served.groupBy((month_index(period) + F.col("_later")).alias("_month"), *group_cols).agg(
+        F.max(F.when(F.col("_later") == 0, F.col(period))).alias(period),
+        F.sum("_n").alias(count_col),
+        F.kll_merge_agg_double("_sketch", size).alias("_sketch"))
+    median = F.when(F.col(count_col) > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)))
+    return merged.where(F.col(period).isNotNull()).select(period, *group_cols, count_col, median.alias(out))

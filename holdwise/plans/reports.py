@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdwise.functions.text import number_text, parse_number
 from holdwise.operators.features import holding_masks
 from holdwise.operators.history import complete_flags, row_fingerprint
-from holdwise.operators.stats import approx_median, exact_median
+from holdwise.operators.stats import approx_median, exact_median, rolling_median
 from holdwise.plans.common import load_flag_history, load_history, load_scoring
 from holdwise.plans.sql_common import (
     COMPLETE_CONDITION,
@@ -411,6 +411,15 @@ def approx_province_income_median(spark: SparkSession, data_dir: str) -> DataFra
     return approx_median(h, ["cod_prov"], parse_number("renta"), out="renta_median_approx", count_col="income_rows")
 
 
+def rolling_province_income(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Per month and province: numeric incomes of the last ``months`` months and their median, within about 1 % of the ranks.
+
+    It shows how a province's typical income moves without the jumps of single months.
+    """
+    h = load_history(spark, data_dir, ["cod_prov", "renta"]).where(F.col("cod_prov").isNotNull())
+    return rolling_median(h, PERIOD, ["cod_prov"], parse_number("renta"), months, out="renta_median_approx", count_col="income_rows")
+
+
 # ---------------------------------------------------------------- raw panel audits
 
 def panel_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
