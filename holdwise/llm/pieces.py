@@ -28,8 +28,8 @@ from holdwise.llm.store import documents
 SPACE = "▁"
 #: A piece never goes on with a space after another character, so texts fall apart there.
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Ids of chunks, beginnings of words and pairs of pieces that were met before are kept, up to this many each; only speed depends on it.
-REMEMBERED = 400_000
+#: Ids of chunks and words, beginnings of words and pairs of pieces that were met before are kept, up to this many each; only speed depends on it.
+REMEMBERED = 250_000
 
 
 class PieceCoder:
@@ -56,6 +56,8 @@ class PieceCoder:
         self.content[library.unk_id()] = " ⁇ ".encode()
         self.unknown = library.unk_id()
         self.chunks: dict[str, bytes] = {}
+        self.earlier_chunks: dict[str, bytes] = {}
+        self.word_ids: dict[str, bytes] = {}
         self.last_pieces: dict[str, str] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.grown: dict[str, tuple] = {}
@@ -159,8 +161,10 @@ class PieceCoder:
 
     def words(self, chunk: str) -> list[str]:
         """``chunk`` cut between characters that no piece holds side by side."""
+        if self.neighbours.issuperset(map(add, chunk, chunk[1:])):
+            return [chunk]
         cuts = [at for at, pair in enumerate(map(add, chunk, chunk[1:]), 1) if pair not in self.neighbours]
-        return [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])] if cuts else [chunk]
+        return [chunk[a:b] for a, b in zip([0, *cuts], [*cuts, len(chunk)])]
 
     def last_piece(self, beginning: str) -> str:
         """The back-pointer at the end of a word's beginning: the piece that ends there."""
@@ -195,17 +199,28 @@ class PieceCoder:
     def encode(self, text: str) -> array:
         ids = array("i")
         for chunk in CHUNK.findall(self.normalize(text)):
-            known = self.chunks.get(chunk)
-            if known is None:
-                pieces = (piece for word in self.words(chunk) for piece in self.word_pieces(word))
-                known = array("i", [i for piece in pieces for i in self._piece_ids(piece)]).tobytes()
-                if len(self.chunks) >= REMEMBERED:
-                    self.chunks.clear()
-                if len(chunk) <= 4 * self.longest:
-                    self.chunks[chunk] = known
-            ids.frombytes(known)
+            ids.frombytes(self.chunks.get(chunk) or self._chunk_ids(chunk))
         return ids
 
+    def _chunk_ids(self, chunk: str) -> bytes:
+        """Ids of a chunk that was not met lately; of two generations of chunks the older one is forgotten."""
+        known = self.earlier_chunks.get(chunk)
+        if known is None:
+            known = b"".join([self.word_ids.get(word) or self._word_ids(word) for word in self.words(chunk)])
+        if len(chunk) <= 4 * self.longest:
+            if len(self.chunks) >= REMEMBERED // 2:
+                self.earlier_chunks, self.chunks = self.chunks, {}
+            self.chunks[chunk] = known
+        return known
+
+    def _word_ids(self, word: str) -> bytes:
+        known = array("i", [i for piece in self.word_pieces(word) for i in self._piece_ids(piece)]).tobytes()
+        if len(word) <= 4 * self.longest:
+            if len(self.word_ids) >= REMEMBERED:
+                self.word_ids.clear()
+            self.word_ids[word] = known
+        return known
+
     def _piece_ids(self, piece: str) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
@@ -223,16 +238,23 @@ def coder(model: bytes) -> PieceCoder:
 
 
 def encoded(model: bytes, text: Column | str) -> Column:
-    """Piece ids of whole texts; none for a null or empty text."""
+    """Per whole text: its piece ids, none for a null or empty one, and whether decoding them gives the text back.
+
+    One function does both: of two that follow each other, Spark would run the first twice.
+    """
 
     def encode(texts: pa.Array) -> pa.Array:
-        use, ids, ends = coder(model), array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(use.encode(text.as_py() or ""))
+        use, ids, ends, restored = coder(model), array("i"), array("i", [0]), []
+        for value in texts:
+            text = value.as_py() or ""
+            found = use.encode(text)
+            ids.extend(found)
             ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            restored.append(use.decode(found) == text)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["token_ids", "restored"])
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(encode, "token_ids array<int>, restored boolean")(text)
 
 
 def decoded(model: bytes, ids: Column | str) -> Column:
@@ -257,8 +279,8 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
     It does not for texts that hold the model's own mark for a space, U+2581.
     """
-    coded = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("token_ids", encoded(model, "text"))
-    return coded.select("id", "token_ids", F.size("token_ids").alias("n_tokens"), (decoded(model, "token_ids") == F.col("text")).alias("restored"))
+    coded = docs.select(F.col(id_col).alias("id"), encoded(model, text_col).alias("coded"))
+    return coded.select("id", "coded.token_ids", F.size("coded.token_ids").alias("n_tokens"), "coded.restored")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,8 +185,10 @@ def test_pieces_match_the_library_and_round_trip(docs, texts):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     for r in pieces.encode_documents(docs, model).collect():
         assert r.token_ids == library.encode(dict(texts)[r["id"]] or "") and r.restored
-    long = "abcabdéx" * 3000
-    assert list(pieces.coder(model).encode(long)) == library.encode(long)
+    coded = pieces.encode_documents(docs, model)
+    assert sorted(r[0] for r in coded.select(pieces.decoded(model, "token_ids")).collect()) == sorted(t or "" for _, t in texts)
+    for long in ("abcabdéx" * 3000, "abcabd" * 3000):
+        assert list(pieces.coder(model).encode(long)) == library.encode(long)
 
 
 def test_token_files_match_the_library_and_read_from_any_place(spark, docs, texts):
