@@ -113,6 +113,27 @@ def test_near_duplicates_match_brute_force(docs, texts, k, percent):
     assert {r["id"]: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_near_duplicates_on_both_sides_of_the_threshold(spark):
+    """A group whose members differ from each other by a little less or more than allowed, some of them stored twice."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(70):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(0, 7)):
+            words[at] = f"edit{rng.randrange(60)}" if i % 2 else f"own{i}x{at}"
+        rows += [(i, " ".join(words))] + ([(100 + i, " ".join(words))] if i % 9 == 0 else [])
+    sets = {i: {tuple(t.split()[j : j + 5]) for j in range(146)} for i, t in rows}
+    component = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert 3 < len(set(component.values())) < 60
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"]: r.component_id for r in found} == component
+
+
 def test_a_repeated_id_does_not_make_another_text_a_near_copy(spark):
     # Made-up texts; two different ones share the id 5.
     one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b", "c"))
