@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from holdwise.llm import line_dedup, vector_dedup
+from holdwise.llm import blocks, language_model, line_dedup, vector_dedup
 
 
 def test_regular_long_lines_are_told_apart(spark):
@@ -39,3 +39,15 @@ def test_pipeline_keeps_one_of_each_text_and_encodes_it(spark, small_dir):
     known = {r.doc_id: (r.text or "").lower() for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     assert 0 < len(ids) < len(known) and len({known[i] for i in ids}) == len(ids)
     assert found.where("n_tokens = 0 or not restored").count() == 0
+
+
+def test_keys_are_cut_into_more_slices_for_more_blocks(spark):
+    """A slice is held by one task, so its size must not grow with the table."""
+    spread = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(8 * spread).selectExpr("id", "concat('made up word', id % 50) as text", "'all' as use").repartition(4)
+    many = blocks.packed(rows, most=1)
+    assert many.count() == 8 * spread
+    with blocks.block_by_block(spark):
+        found = blocks.counted(many, lambda texts: (language_model.token_keys(texts)[0],), ["all"])
+    assert found.agg({"slice": "max"}).first()[0] >= spread
+    assert found.where("total is not null").selectExpr("sum(total[0])").first()[0] == 4 * 8 * spread
