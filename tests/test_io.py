@@ -45,3 +45,12 @@ def test_result_sink_writes_header_in_key_order(spark, tmp_path):
     parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
     lines = open(os.path.join(path, parts[0])).read().splitlines()
     assert lines == ["ncodpers,changed", "1,e d c b a", "3,a b c d e"]
+
+
+def test_large_tables_become_several_csv_files(spark, tmp_path):
+    """One task reads a whole file, so a file must not grow with the table."""
+    path = str(tmp_path / "many")
+    rows = spark.range(100).selectExpr("id", "concat('made up\n', id) as text").coalesce(1)
+    csv_sink(rows, path, records=30)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 4
+    assert sorted(csv_scan(spark, path, rows.schema).collect()) == sorted(rows.collect())
