@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdwise.functions.text import number_text, parse_number
 from holdwise.operators.features import holding_masks
-from holdwise.operators.history import complete_flags, row_fingerprint
+from holdwise.operators.history import clustered, complete_flags, row_fingerprint
 from holdwise.operators.stats import approx_median, exact_median, rolling_median
 from holdwise.plans.common import load_flag_history, load_history, load_scoring
 from holdwise.plans.sql_common import (
@@ -433,7 +433,7 @@ def panel_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = read_panel(spark, data_dir)
     fp = row_fingerprint(p, [c for c in p.columns if c not in (PERIOD, KEY)])
-    keyed = p.select(PERIOD, KEY, LOADED_AT, fp.alias("_fp")).repartition(KEY)
+    keyed = clustered(p.select(PERIOD, KEY, LOADED_AT, fp.alias("_fp")), p, KEY)
     versions = keyed.groupBy(PERIOD, KEY, "_fp", LOADED_AT).agg(F.count("*").alias("_c"))
     last = F.max(LOADED_AT).over(Window.partitionBy(PERIOD, KEY))
     agg = versions.withColumn("_last", last).groupBy(PERIOD, KEY).agg(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from holdwise.operators import history
 from holdwise.operators.history import distinct_rows_by_key, latest_versions
 
 M1 = dt.date(2015, 1, 28)
@@ -60,3 +61,13 @@ def test_scoring_copies(spark):
     bad = spark.createDataFrame([(1, "a"), (1, "b")], "ncodpers long, x string")
     with pytest.raises((PySparkException, Py4JJavaError)):
         distinct_rows_by_key(bad).collect()
+
+
+def test_more_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    """One task's share of the rows must not grow with the table."""
+    rows = panel_rows(spark, [(M1, i, "100", 0, T(2015, 1, 30)) for i in range(400)])
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(history, "TASK_ROWS", 10)
+    found = latest_versions(rows)
+    assert found.rdd.getNumPartitions() == 40 > usual
+    assert found.count() == 400
