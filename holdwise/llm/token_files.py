@@ -74,12 +74,18 @@ def repair(symbols: np.ndarray, of: np.ndarray, weight: np.ndarray, base: int, l
     ``of`` numbers the sequence of each symbol and ``weight`` tells how often a
     sequence occurs.  Each round replaces all pairs that occur ``least`` times
     and share no symbol with a more frequent one, as long as a round shortens
-    the whole by the share ``gain``.  Returns rules (two symbols each), and the
+    the whole by the share ``gain``.  In a run of equal symbols, every second
+    pair counts.  Returns rules (two symbols each), and the
     symbols left with their sequences.
     """
     rules, saved = [], float("inf")
     while saved >= gain * weight[of].sum():
-        inside = np.flatnonzero(of[1:] == of[:-1])
+        inside = of[1:] == of[:-1]
+        equal = np.flatnonzero(inside & (symbols[1:] == symbols[:-1]))
+        if len(equal):
+            run = np.flatnonzero(np.diff(equal, prepend=-2) > 1)
+            inside[equal[(np.arange(len(equal)) - np.repeat(run, np.diff(run, append=len(equal)))) % 2 == 1]] = False
+        inside = np.flatnonzero(inside)
         if not len(inside):
             break
         pairs, place = np.unique(symbols[inside].astype(np.uint64) << np.uint64(32) | symbols[inside + 1], return_inverse=True)
@@ -88,7 +94,7 @@ def repair(symbols: np.ndarray, of: np.ndarray, weight: np.ndarray, base: int, l
         frequent = np.flatnonzero(counts >= least)
         for p in frequent[np.argsort(-counts[frequent], kind="stable")]:
             a, b = int(pairs[p] >> np.uint64(32)), int(pairs[p] & np.uint64(0xFFFFFFFF))
-            if a != b and a not in taken and b not in taken:
+            if a not in taken and b not in taken:
                 taken |= {a, b}
                 chosen[p] = base + len(rules)
                 rules.append((a, b))
@@ -125,20 +131,24 @@ def _write(definition: str, end_id: int):
                 sequences = [*use.ids(list(number)), np.array([end_id], np.uint32)]
                 place = np.concatenate(places) % len(sequences)
                 plain = np.array([len(x) for x in sequences])
-                rules, symbols, of = repair(np.concatenate(sequences), np.repeat(np.arange(len(sequences)), plain),
-                                            np.bincount(place, minlength=len(sequences)), max(use.size, end_id + 1))
+                base = max(use.size, end_id + 1)
+                # Each distinct chunk is shortened once; then neighbours are joined across the chunks of a document.
+                within, symbols, of = repair(np.concatenate(sequences), np.repeat(np.arange(len(sequences)), plain),
+                                             np.bincount(place, minlength=len(sequences)), base)
                 short = np.bincount(of, minlength=len(sequences))
                 starts = np.cumsum(short) - short
-                last = np.cumsum(sizes) - 1
-                ends, symbol_ends = np.cumsum(plain[place])[last], np.cumsum(short[place])[last]
-                lengths = np.ones(len(rules) + (base := max(use.size, end_id + 1)), np.uint32)
+                across, symbols, of = repair(symbols[_gather(starts[place], short[place])], np.repeat(np.repeat(np.arange(len(sizes)), sizes), short[place]),
+                                             np.ones(len(sizes)), base + len(within))
+                rules = np.concatenate([within, across])
+                ends, symbol_ends = np.cumsum(plain[place])[np.cumsum(sizes) - 1], np.cumsum(np.bincount(of, minlength=len(sizes)))
+                lengths = np.ones(len(rules) + base, np.uint32)
                 for i, (a, b) in enumerate(rules):
                     lengths[base + i] = lengths[a] + lengths[b]
                 whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part_number], pa.int32()), pa.array([shard], pa.int32()), pa.array([first]), whole(part["id"]), whole(pa.array(ends)),
                      whole(pa.array(symbol_ends)), pa.array([base], pa.int32()), pa.array([rules.tobytes()]), pa.array([lengths[base:].tobytes()]),
-                     pa.array([symbols[_gather(starts[place], short[place])].astype(np.uint32).tobytes()])],
+                     pa.array([symbols.astype(np.uint32).tobytes()])],
                     [c.split()[0] for c in FORMAT.split(", ")])
                 shard, first = shard + 1, first + int(ends[-1])
 

@@ -229,6 +229,18 @@ def test_token_files_match_the_library_and_read_from_any_place(spark, docs, text
             assert token_files.document_ids(shard.asDict(), number).tolist() == ids[i]
 
 
+def test_rules_join_equal_ids_and_ids_of_different_words(spark):
+    symbols, one = np.array([7] * 65, np.uint32), np.zeros(65, int)
+    rules, short, _ = token_files.repair(symbols, one, np.ones(1), 10)
+    assert rules[0].tolist() == [7, 7] and len(short) == 17
+    assert token_files.expand(short, 10, rules, np.array([2 ** (i + 1) for i in range(len(rules))])).tolist() == symbols.tolist()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = scratch_path(spark, "test-token-rules")
+    token_files.write_token_files(spark.createDataFrame([(1, "two words " * 400)], "doc_id long, text string"), path, definition)
+    assert spark.read.parquet(path).first().symbol_ends[-1] < 400
+
+
 def test_quality_is_told_apart_on_held_out_texts(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
