@@ -86,6 +86,8 @@ FILL_DEFAULTS = {
 # The eight label-encoded columns; the numeric ones sort numerically.
 VOCAB_COLUMNS = ["conyuemp", "segmento", "ind_actividad_cliente", "ind_empleado", "ind_nuevo", "sexo", "indrel", "tiprel_1mes"]
 NUMERIC_VOCAB = ["ind_actividad_cliente", "ind_nuevo", "indrel"]
+# What has few values: these and the customer type.
+CATEGORIES = [*VOCAB_COLUMNS, "indrel_1mes"]
 MODE_COLUMNS = ["ind_empleado", "ind_nuevo"]
 
 CLEAN_ATTRIBUTES = [
@@ -197,7 +199,7 @@ class CleaningModel:
             "ind_empleado": enc["ind_empleado"],
             "pais_residencia": F.coalesce(F.col("pais_residencia"), F.lit(DEFAULT_COUNTRY)),
             "sexo": enc["sexo"],
-            "age": repaired_age(parse_number("age"), age),
+            "age": repaired_age(F.col("_age"), age),
             "fecha_alta": F.coalesce(extract_year("fecha_alta").cast("double"), F.lit(year).cast("double")),
             "ind_nuevo": enc["ind_nuevo"],
             "antiguedad": parse_nonnegative("antiguedad"),
@@ -214,25 +216,40 @@ class CleaningModel:
             "segmento": enc["segmento"],
         }
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
-        rows = encode_categories(rows, self.vocabulary, self.unseen_codes)
+    def _channel_country_encoded(self, rows: DataFrame) -> DataFrame:
         rows = encode_column(rows, "pais_residencia", country_lookup(self.countries), "country dictionary")
         rows = encode_column(rows, "canal_entrada", channel_lookup(self.channels), "channel dictionary", null_code=CHANNEL_NULL_CODE)
         return rows.withColumn("canal_entrada", F.col("canal_entrada").cast("short"))
 
+    def _category_codes(self, rows: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+        """Each combination of categories in ``rows``, as ``_categories``, with its ``_codes``.
+
+        A long table takes its codes from here in one join.  With a join for each
+        column, the code that Spark generates for a row outgrows what Java compiles.
+        """
+        found = rows.select(*CATEGORIES).distinct()
+        texts = found.select(F.struct(*CATEGORIES).alias("_categories"), *[exprs[c].alias(c) for c in CATEGORIES])
+        coded = encode_categories(texts, self.vocabulary, self.unseen_codes)
+        return written(coded.select("_categories", F.struct(*CATEGORIES).alias("_codes")), "category_codes")
+
     def transform_history(self, history: DataFrame, products=PRODUCTS) -> DataFrame:
         """Cleaned history rows; rows with a null product flag are dropped."""
+        complete = history.where(complete_flags(products))
         exprs = self._common("history")
+        codes = self._category_codes(complete, exprs)
+        exprs |= {c: F.col("_codes")[c] for c in CATEGORIES}
         exprs["renta"] = scale_fixed("income", *INCOME_RANGE)
         cols = [F.col(PERIOD), F.col(KEY)] + [exprs[c].alias(c) for c in CLEAN_ATTRIBUTES]
         cols += [F.col(p).cast("int").alias(p) for p in products]
-        return self._encoded(self.fill_income(history.where(complete_flags(products))).select(*cols))
+        rows = self.fill_income(complete).join(codes, F.struct(*CATEGORIES) == F.col("_categories"), "left")
+        return self._channel_country_encoded(rows.withColumn("_age", parse_number("age")).select(*cols))
 
     def transform_scoring(self, scoring: DataFrame) -> DataFrame:
         """Cleaned scoring customers; income is scaled but not filled."""
         exprs = self._common("scoring")
         exprs["renta"] = scale_fixed(parse_number("renta"), *INCOME_RANGE)
-        return self._encoded(scoring.select(F.col(KEY), *[exprs[c].alias(c) for c in CLEAN_ATTRIBUTES]))
+        rows = scoring.withColumn("_age", parse_number("age")).select(F.col(KEY), *[exprs[c].alias(c) for c in CLEAN_ATTRIBUTES])
+        return self._channel_country_encoded(encode_categories(rows, self.vocabulary, self.unseen_codes))
 
 
 def province_income(rows: DataFrame, medians: DataFrame) -> DataFrame:
