@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from holdwise.operators.history import as_of, latest_versions
+from holdwise.operators.history import as_of, clustered, latest_versions
 from holdwise.plans.sql_common import HISTORY_CTE, history_cte
 from holdwise.schema import KEY, PANEL_COLUMNS, PANEL_SCHEMA, PERIOD, month_index, month_number
 from holdwise.sources.tables import append_partitioned, job_path, read_panel, read_written
@@ -62,7 +62,9 @@ def read_history_table(spark: SparkSession, path: str, every_tie: bool = False)
     Different rows tied at a key's latest load time fail the read; with
     ``every_tie``, so do rows tied at an earlier one.
     """
-    return latest_versions(read_deliveries(spark, path).select(*PANEL_COLUMNS), every_tie=every_tie)
+    rows = read_deliveries(spark, path).select(*PANEL_COLUMNS)
+    # Fingerprints do not compress: taken after the shuffle, they are not part of it.
+    return latest_versions(clustered(rows, rows, KEY), cluster_by=None, every_tie=every_tie)
 
 
 def history_snapshot_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -56,3 +56,11 @@ def test_java_compiles_the_code_that_cleans_a_row(spark, small_dir):
             assert sizes and max(sizes) < 8_000, job.__name__
     finally:
         spark.conf.unset(setting)
+
+
+def test_history_table_shuffles_rows_without_fingerprints(spark, small_dir):
+    from holdwise.plans.snapshots import history_snapshot_upsert
+
+    plan = history_snapshot_upsert(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("xxhash64") < plan.index("Exchange hashpartitioning")
